@@ -1,8 +1,14 @@
 """Parsers for the three raw line formats, as column expressions.
 
-Each parser adds typed fields plus a ``reason`` column that is null for a
-valid line and names the first rule a bad line breaks, so one projection
-feeds both the clean table and its quarantine.
+Each format has three parts:
+
+* ``*_is_valid``: one anchored regex over the whole line plus range checks
+  on fields cut out with ``substring_index``.  It references only the line,
+  so when a filter on it is pushed towards the scan nothing expensive is
+  copied into the pushed condition.
+* ``*_fields``: the typed fields, from a single split, applied after the
+  filter (or to every line when writing records and quarantine together).
+* ``*_reason``: the first rule a bad line breaks, for quarantines.
 """
 
 from __future__ import annotations
@@ -11,43 +17,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
-    col_of, int32_or_null, int64_or_null, is_blank, is_decimal_text, is_integer_text,
-    split_drop_trailing, split_keep_all, strip_trailing, trim_control)
+    col_of, int32_or_null, int64_or_null, is_blank, is_decimal_text, split_drop_trailing,
+    split_keep_all, strip_trailing, trim_control)
 
 # ---------------------------------------------------------------- access log
 # ip#client#user#time#METHOD URL PROTOCOL#code#bytes
 ACCESS_TEXT_FIELDS = ["ip", "client_id", "user_id", "date_time"]
 ACCESS_RECORD_FIELDS = ["ip", "client_id", "user_id", "date_time", "method", "url",
                         "protocol", "response_code", "bytes"]
+# Seven '#'-fields; the fifth holds exactly two spaces; the last two are integers.
+ACCESS_LINE_RE = r"^[^#]*#[^#]*#[^#]*#[^#]*#[^ #]* [^ #]* [^ #]*#[+-]?[0-9]+#[+-]?[0-9]+\z"
 
 
-def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the nine access-log fields and ``reason`` to every line.
-
-    The line loses trailing carriage returns and spaces first.  Reasons, in
-    order: ``blank``, ``fields`` (not seven '#'-fields), ``request`` (the
-    request is not three space-separated parts), ``number`` (code not a
-    32-bit integer or bytes not a non-negative 64-bit integer).
-    """
-    clean = strip_trailing(line_col, "\r ")
+def access_clean(line: Column | str = "line") -> Column:
+    """The line without trailing carriage returns and spaces."""
+    return strip_trailing(line, "\r ")
+
+
+def access_is_valid(line: Column | str = "line") -> Column:
+    clean = access_clean(line)
+    code = F.substring_index(F.substring_index(clean, "#", -2), "#", 1)
+    nbytes = F.substring_index(clean, "#", -1)
+    return (F.coalesce(clean.rlike(ACCESS_LINE_RE), F.lit(False))
+            & code.try_cast("int").isNotNull()
+            & F.coalesce(nbytes.try_cast("bigint") >= 0, F.lit(False)))
+
+
+def access_fields(line: Column | str = "line") -> list[Column]:
+    """The nine record fields, from one split of the line and its request."""
+    parts = split_keep_all(access_clean(line), "#")
+    request = split_keep_all(F.get(parts, 4), " ")
+    out = [F.get(parts, i).alias(n) for i, n in enumerate(ACCESS_TEXT_FIELDS)]
+    out += [F.get(request, 0).alias("method"), F.get(request, 1).alias("url"),
+            F.get(request, 2).alias("protocol"),
+            int32_or_null(F.get(parts, 5)).alias("response_code"),
+            int64_or_null(F.get(parts, 6)).alias("bytes")]
+    return out
+
+
+def access_reason(line: Column | str = "line") -> Column:
+    """blank, fields (not seven '#'-fields), request (not three
+    space-separated parts) or number (code not a 32-bit integer, bytes not a
+    non-negative 64-bit integer); null for a valid line."""
+    clean = access_clean(line)
     parts = split_keep_all(clean, "#")
     request = split_keep_all(F.get(parts, 4), " ")
-    code = int32_or_null(F.get(parts, 5))
-    nbytes = int64_or_null(F.get(parts, 6))
-    staged = lines.select(
-        "*",
-        clean.alias("_clean"), parts.alias("_f"), request.alias("_r"),
-        code.alias("_code"), nbytes.alias("_bytes"))
-    reason = (F.when(F.coalesce(is_blank("_clean"), F.lit(True)), F.lit("blank"))
-              .when(F.size("_f") != 7, F.lit("fields"))
-              .when(F.size("_r") != 3, F.lit("request"))
-              .when(F.col("_code").isNull() | F.col("_bytes").isNull()
-                    | (F.col("_bytes") < 0), F.lit("number")))
-    fields = [F.get("_f", i).alias(n) for i, n in enumerate(ACCESS_TEXT_FIELDS)]
-    fields += [F.get("_r", 0).alias("method"), F.get("_r", 1).alias("url"),
-               F.get("_r", 2).alias("protocol"),
-               F.col("_code").alias("response_code"), F.col("_bytes").alias("bytes")]
-    return staged.select(*lines.columns, *fields, reason.alias("reason"))
+    return (F.when(access_is_valid(line), F.lit(None).cast("string"))
+            .when(F.coalesce(is_blank(clean), F.lit(True)), F.lit("blank"))
+            .when(F.size(parts) != 7, F.lit("fields"))
+            .when(F.size(request) != 3, F.lit("request"))
+            .otherwise(F.lit("number")))
+
+
+def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with the nine fields (null when invalid) and ``reason``."""
+    valid = access_is_valid(line_col)
+    fields = [F.when(valid, f) for f in access_fields(line_col)]
+    named = [f.alias(n) for f, n in zip(fields, ACCESS_RECORD_FIELDS)]
+    return lines.select(*lines.columns, *named, access_reason(line_col).alias("reason"))
+
+
+def access_records(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """Records of the valid lines only, with the ``keep`` columns first."""
+    return lines.where(access_is_valid(line_col)).select(*keep, *access_fields(line_col))
 
 
 # ------------------------------------------------------- connection records
@@ -59,41 +91,57 @@ CONN_CATEGORICAL_FIELDS = ["protocol", "service", "state"]
 CONN_FIELD_COUNT = 23
 # Feature order of the 19 numbers: duration, then the 18 above.
 CONN_VECTOR_FIELDS = ["duration", *CONN_NUMERIC_FIELDS]
+_NUM = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+# number, three non-empty categories, 18 numbers, non-empty label, trailing commas.
+CONN_LINE_RE = rf"^{_NUM},[^,]+,[^,]+,[^,]+,(?:{_NUM},){{18}}[^,]+,*\z"
+
+
+def connection_is_valid(line: Column | str = "line") -> Column:
+    return F.coalesce(col_of(line).rlike(CONN_LINE_RE), F.lit(False))
+
+
+def connection_fields(line: Column | str = "line") -> list[Column]:
+    """duration, protocol, service, state, the 18 numbers and label."""
+    parts = split_drop_trailing(line, ",")
+    # try_cast: a pushed-down predicate may reach these before the validity
+    # filter, and ANSI casts would fail on a header or a '?' field.
+    out = [F.get(parts, 0).try_cast("double").alias("duration"),
+           F.get(parts, 1).alias("protocol"), F.get(parts, 2).alias("service"),
+           F.get(parts, 3).alias("state")]
+    out += [F.get(parts, 4 + j).try_cast("double").alias(n)
+            for j, n in enumerate(CONN_NUMERIC_FIELDS)]
+    out += [F.get(parts, 22).alias("label")]
+    return out
+
+
+def connection_reason(line: Column | str = "line") -> Column:
+    """blank, header (first field ``duration``), fields (not 23 fields once
+    trailing empty ones are dropped), number (field 1 or 5-22 not a decimal
+    number) or category (field 2-4 or 23 empty); null for a valid line."""
+    parts = split_drop_trailing(line, ",")
+    numbers_ok = F.lit(True)
+    for i in [0, *range(4, 22)]:
+        numbers_ok = numbers_ok & F.coalesce(is_decimal_text(F.get(parts, i)), F.lit(False))
+    return (F.when(connection_is_valid(line), F.lit(None).cast("string"))
+            .when(F.coalesce(is_blank(line), F.lit(True)), F.lit("blank"))
+            .when(F.get(parts, 0) == "duration", F.lit("header"))
+            .when(F.size(parts) != CONN_FIELD_COUNT, F.lit("fields"))
+            .when(~numbers_ok, F.lit("number"))
+            .otherwise(F.lit("category")))
 
 
 def parse_connection_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add typed connection fields and ``reason`` to every line.
-
-    Fields split on commas after trailing empty fields are dropped.  Reasons,
-    in order: ``blank``, ``header`` (first field is ``duration``), ``fields``
-    (not 23 fields), ``number`` (field 1 or 5-22 not a decimal number),
-    ``category`` (field 2-4 or 23 empty).
-    """
-    parts = split_drop_trailing(line_col, ",")
-    staged = lines.select("*", parts.alias("_f"))
-    numeric_idx = [0, *range(4, 22)]
-    numbers_ok = F.lit(True)
-    for i in numeric_idx:
-        numbers_ok = numbers_ok & F.coalesce(is_decimal_text(F.get("_f", i)), F.lit(False))
-    cats_ok = F.lit(True)
-    for i in (1, 2, 3, 22):
-        cats_ok = cats_ok & (F.length(F.get("_f", i)) > 0)
-    reason = (F.when(F.coalesce(is_blank(line_col), F.lit(True)), F.lit("blank"))
-              .when(F.get("_f", 0) == "duration", F.lit("header"))
-              .when(F.size("_f") != CONN_FIELD_COUNT, F.lit("fields"))
-              .when(~numbers_ok, F.lit("number"))
-              .when(~F.coalesce(cats_ok, F.lit(False)), F.lit("category")))
-    named = [("duration", F.get("_f", 0).cast("double")),
-             ("protocol", F.get("_f", 1)), ("service", F.get("_f", 2)),
-             ("state", F.get("_f", 3))]
-    named += [(n, F.get("_f", 4 + j).cast("double"))
-              for j, n in enumerate(CONN_NUMERIC_FIELDS)]
-    named += [("label", F.get("_f", 22))]
-    staged = staged.select(*lines.columns, reason.alias("reason"), "_f")
-    # Fields are filled only for valid lines, so ANSI casts never see bad text.
-    valid = F.col("reason").isNull()
-    return staged.select(*lines.columns, *[F.when(valid, e).alias(n) for n, e in named],
-                         "reason")
+    """Every line with typed fields (null when invalid) and ``reason``."""
+    valid = connection_is_valid(line_col)
+    named = [F.when(valid, f).alias(n)
+             for f, n in zip(connection_fields(line_col),
+                             ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS, "label"])]
+    return lines.select(*lines.columns, *named, connection_reason(line_col).alias("reason"))
+
+
+def connection_records(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """Typed records of the valid lines, with the ``keep`` columns first."""
+    return lines.where(connection_is_valid(line_col)).select(*keep, *connection_fields(line_col))
 
 
 def numeric_vector(prefix: str = "") -> Column:
@@ -103,40 +151,57 @@ def numeric_vector(prefix: str = "") -> Column:
 
 # ------------------------------------------------------- numeric text lines
 VALUE_FIELDS = ["id", "ref", "value", "extra"]
+_INT = r"[+-]?[0-9]+"
+# Four fields once trailing empty ones are dropped, the third an integer.
+VALUE_LINE_RE = rf"^[^,]*,[^,]*,{_INT},[^,]+,*\z"
+# Four integer fields.
+VALUE_RECORD_RE = rf"^{_INT},{_INT},{_INT},{_INT},*\z"
+
+
+def _nth_field(text: Column, n: int) -> Column:
+    return F.substring_index(F.substring_index(text, ",", n), ",", -1)
+
 
+def value_is_valid(line: Column | str = "line") -> Column:
+    """Non-blank, four fields, third an integer within 64 bits."""
+    t = trim_control(line)
+    return (F.coalesce(t.rlike(VALUE_LINE_RE), F.lit(False))
+            & _nth_field(t, 3).try_cast("bigint").isNotNull())
 
-def parse_value_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``trimmed``, the four fields as BIGINT (null when not an integer
-    within 64 bits), ``n_fields``, ``blank`` and ``reason``.
-
-    A line is trimmed of characters up to U+0020, then split on commas with
-    trailing empty fields dropped.  ``reason`` is null when the line is
-    non-blank with four fields and an integer ``value``; otherwise ``blank``,
-    ``fields`` or ``value``.  Other fields are checked by the caller.
-    """
-    trimmed = trim_control(line_col)
-    staged = lines.select("*", trimmed.alias("trimmed"))
-    parts = split_drop_trailing("trimmed", ",")
-    staged = staged.select("*", parts.alias("_f"))
-    typed = [int64_or_null(F.get("_f", i)).alias(n) for i, n in enumerate(VALUE_FIELDS)]
-    staged = staged.select("*", *typed, F.size("_f").alias("n_fields"))
-    reason = (F.when(F.coalesce(F.col("trimmed") == "", F.lit(True)), F.lit("blank"))
-              .when(F.col("n_fields") != 4, F.lit("fields"))
-              .when(F.col("value").isNull(), F.lit("value")))
-    return staged.select(*lines.columns, "trimmed", *VALUE_FIELDS, "n_fields",
-                         reason.alias("reason"))
-
-
-def all_fields_integer() -> Column:
-    """True when every one of the four value-line fields parsed."""
-    ok = F.lit(True)
-    for n in VALUE_FIELDS:
-        ok = ok & F.col(n).isNotNull()
+
+def value_record_is_valid(line: Column | str = "line") -> Column:
+    """Four integer fields, each within 64 bits."""
+    t = trim_control(line)
+    ok = F.coalesce(t.rlike(VALUE_RECORD_RE), F.lit(False))
+    for n in range(1, 5):
+        ok = ok & _nth_field(t, n).try_cast("bigint").isNotNull()
     return ok
 
 
+def value_fields(line: Column | str = "line") -> list[Column]:
+    """trimmed line and the four fields as BIGINT (null when not an integer)."""
+    t = trim_control(line)
+    parts = split_drop_trailing(t, ",")
+    return [t.alias("trimmed"),
+            *[int64_or_null(F.get(parts, i)).alias(n) for i, n in enumerate(VALUE_FIELDS)]]
+
+
+def value_reason(line: Column | str = "line") -> Column:
+    """blank, fields (not four fields), value (third field not a 64-bit
+    integer) or number (another field not one); null for a valid record."""
+    t = trim_control(line)
+    parts = split_drop_trailing(t, ",")
+    return (F.when(value_record_is_valid(line), F.lit(None).cast("string"))
+            .when(F.coalesce(t == "", F.lit(True)), F.lit("blank"))
+            .when(F.size(parts) != 4, F.lit("fields"))
+            .when(~value_is_valid(line), F.lit("value"))
+            .otherwise(F.lit("number")))
+
+
 __all__ = [
     "ACCESS_RECORD_FIELDS", "CONN_CATEGORICAL_FIELDS", "CONN_NUMERIC_FIELDS",
-    "CONN_VECTOR_FIELDS", "VALUE_FIELDS", "all_fields_integer", "col_of",
-    "is_integer_text", "numeric_vector", "parse_access_lines",
-    "parse_connection_lines", "parse_value_lines"]
+    "CONN_VECTOR_FIELDS", "VALUE_FIELDS", "access_fields", "access_is_valid",
+    "access_reason", "access_records", "connection_fields", "connection_is_valid",
+    "connection_reason", "connection_records", "numeric_vector", "parse_access_lines",
+    "parse_connection_lines", "value_fields", "value_is_valid", "value_reason",
+    "value_record_is_valid"]

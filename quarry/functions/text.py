@@ -31,9 +31,13 @@ def strip_trailing(c: Column | str, chars: str) -> Column:
     return F.rtrim(col_of(c), F.lit(chars))
 
 
+# Every character from U+0000 to U+0020, as a trim set.
+CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def trim_control(c: Column | str) -> Column:
     """Trim characters up to U+0020 (spaces, tabs, CR, ...) at both ends."""
-    return F.regexp_replace(col_of(c), rf"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\z", "")
+    return F.trim(col_of(c), F.lit(CONTROL_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

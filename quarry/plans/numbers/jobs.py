@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.records import all_fields_integer, parse_value_lines
+from quarry.functions.records import (
+    value_fields, value_is_valid, value_reason, value_record_is_valid)
 from quarry.operators.aggregates import min_max, partition_profile as profile_partitions
 from quarry.operators.ranking import global_positions, top_n
 from quarry.session import shared_dir
@@ -24,8 +25,9 @@ def value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_values(lines: DataFrame) -> DataFrame:
-    """Lines with four fields and an integer value; other fields may be null."""
-    return parse_value_lines(lines).where(F.col("reason").isNull())
+    """Lines with four fields and an integer value, with ``trimmed`` and the
+    four fields (id, ref and extra may be null)."""
+    return lines.where(value_is_valid("line")).select(*lines.columns, *value_fields("line"))
 
 
 def top_five_values(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -57,19 +59,17 @@ def descending_pair_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_value_records(lines: DataFrame) -> DataFrame:
-    parsed = parse_value_lines(lines)
-    return (parsed.where(F.col("reason").isNull() & all_fields_integer())
-            .select("src_file", "line_no", "id", "ref", "value", "extra"))
+    """Lines of four integers as (src_file, line_no, id, ref, value, extra)."""
+    return (lines.where(value_record_is_valid("line"))
+            .select("src_file", "line_no", *value_fields("line")[1:]))
 
 
 def value_quarantine(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not four integers, with the first reason:
     ``fields``, ``value`` or ``number`` (another field not an integer)."""
-    parsed = parse_value_lines(lines)
-    reason = F.coalesce(F.col("reason"),
-                        F.when(~all_fields_integer(), F.lit("number")))
-    return (parsed.select("src_file", "line_no", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull() & (F.col("reason") != "blank")))
+    bad = lines.where(~value_record_is_valid("line"))
+    return (bad.select("src_file", "line_no", "line", value_reason("line").alias("reason"))
+            .where(F.col("reason") != "blank"))
 
 
 def value_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.records import ACCESS_RECORD_FIELDS, parse_access_lines
+from quarry.functions.records import (
+    ACCESS_RECORD_FIELDS, access_is_valid, access_reason, access_records, parse_access_lines)
 from quarry.functions.text import date_time_ntz
 from quarry.operators.aggregates import salted_sum
 from quarry.operators.ranking import global_positions, top_n
@@ -36,13 +37,13 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def valid_records(lines: DataFrame) -> DataFrame:
     """One typed record per valid line, with ``log_file`` and ``line_no``."""
-    return parsed_lines(lines).where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+    return access_records(lines, ["log_file", "line_no"])
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Invalid lines with the raw text and the first rule they break."""
-    return (parsed_lines(lines).where(F.col("reason").isNotNull())
-            .select("log_file", "line_no", "line", "reason"))
+    return (lines.where(~access_is_valid("line"))
+            .select("log_file", "line_no", "line", access_reason("line").alias("reason")))
 
 
 def write_parsed(lines: DataFrame, path: str) -> tuple[str, str]:
