@@ -97,3 +97,17 @@ def date_time_ntz(c: Column | str) -> Column:
         c.rlike(DATE_TIME_RE),
         F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
                                  part(12, 2), part(15, 2), part(18, 2)))
+
+
+def date_time_instant(c: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text read as UTC into an instant
+    (TIMESTAMP), null if invalid; event-time watermarks need instants."""
+    c = col_of(c)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    return F.when(
+        c.rlike(DATE_TIME_RE),
+        F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                             part(18, 2), F.lit("UTC")))
