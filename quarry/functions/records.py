@@ -43,15 +43,21 @@ def access_is_valid(line: Column | str = "line") -> Column:
             & F.coalesce(nbytes.try_cast("bigint") >= 0, F.lit(False)))
 
 
-def access_fields(line: Column | str = "line") -> list[Column]:
-    """The nine record fields, from one split of the line and its request."""
+def _split_access(lines: DataFrame, line: str) -> DataFrame:
+    """Stage the '#'-split and the request split as columns of their own, so
+    every field reads them instead of repeating the split."""
     parts = split_keep_all(access_clean(line), "#")
-    request = split_keep_all(F.get(parts, 4), " ")
-    out = [F.get(parts, i).alias(n) for i, n in enumerate(ACCESS_TEXT_FIELDS)]
-    out += [F.get(request, 0).alias("method"), F.get(request, 1).alias("url"),
-            F.get(request, 2).alias("protocol"),
-            int32_or_null(F.get(parts, 5)).alias("response_code"),
-            int64_or_null(F.get(parts, 6)).alias("bytes")]
+    staged = lines.select("*", parts.alias("_f"))
+    return staged.select("*", split_keep_all(F.get("_f", 4), " ").alias("_r"))
+
+
+def access_fields() -> list[Column]:
+    """The nine record fields, read from the staged splits."""
+    out = [F.get("_f", i).alias(n) for i, n in enumerate(ACCESS_TEXT_FIELDS)]
+    out += [F.get("_r", 0).alias("method"), F.get("_r", 1).alias("url"),
+            F.get("_r", 2).alias("protocol"),
+            int32_or_null(F.get("_f", 5)).alias("response_code"),
+            int64_or_null(F.get("_f", 6)).alias("bytes")]
     return out
 
 
@@ -71,15 +77,16 @@ def access_reason(line: Column | str = "line") -> Column:
 
 def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with the nine fields (null when invalid) and ``reason``."""
-    valid = access_is_valid(line_col)
-    fields = [F.when(valid, f) for f in access_fields(line_col)]
-    named = [f.alias(n) for f, n in zip(fields, ACCESS_RECORD_FIELDS)]
-    return lines.select(*lines.columns, *named, access_reason(line_col).alias("reason"))
+    staged = _split_access(lines.select("*", access_reason(line_col).alias("reason")), line_col)
+    valid = F.col("reason").isNull()
+    named = [F.when(valid, f).alias(n) for f, n in zip(access_fields(), ACCESS_RECORD_FIELDS)]
+    return staged.select(*lines.columns, *named, "reason")
 
 
 def access_records(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Records of the valid lines only, with the ``keep`` columns first."""
-    return lines.where(access_is_valid(line_col)).select(*keep, *access_fields(line_col))
+    staged = _split_access(lines.where(access_is_valid(line_col)), line_col)
+    return staged.select(*keep, *access_fields())
 
 
 # ------------------------------------------------------- connection records
@@ -100,17 +107,17 @@ def connection_is_valid(line: Column | str = "line") -> Column:
     return F.coalesce(col_of(line).rlike(CONN_LINE_RE), F.lit(False))
 
 
-def connection_fields(line: Column | str = "line") -> list[Column]:
-    """duration, protocol, service, state, the 18 numbers and label."""
-    parts = split_drop_trailing(line, ",")
+def connection_fields() -> list[Column]:
+    """duration, protocol, service, state, the 18 numbers and label, read
+    from the staged split ``_f``."""
     # try_cast: a pushed-down predicate may reach these before the validity
     # filter, and ANSI casts would fail on a header or a '?' field.
-    out = [F.get(parts, 0).try_cast("double").alias("duration"),
-           F.get(parts, 1).alias("protocol"), F.get(parts, 2).alias("service"),
-           F.get(parts, 3).alias("state")]
-    out += [F.get(parts, 4 + j).try_cast("double").alias(n)
+    out = [F.get("_f", 0).try_cast("double").alias("duration"),
+           F.get("_f", 1).alias("protocol"), F.get("_f", 2).alias("service"),
+           F.get("_f", 3).alias("state")]
+    out += [F.get("_f", 4 + j).try_cast("double").alias(n)
             for j, n in enumerate(CONN_NUMERIC_FIELDS)]
-    out += [F.get(parts, 22).alias("label")]
+    out += [F.get("_f", 22).alias("label")]
     return out
 
 
@@ -132,16 +139,19 @@ def connection_reason(line: Column | str = "line") -> Column:
 
 def parse_connection_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with typed fields (null when invalid) and ``reason``."""
-    valid = connection_is_valid(line_col)
-    named = [F.when(valid, f).alias(n)
-             for f, n in zip(connection_fields(line_col),
-                             ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS, "label"])]
-    return lines.select(*lines.columns, *named, connection_reason(line_col).alias("reason"))
+    staged = lines.select("*", connection_reason(line_col).alias("reason"),
+                          split_drop_trailing(line_col, ",").alias("_f"))
+    valid = F.col("reason").isNull()
+    names = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS, "label"]
+    named = [F.when(valid, f).alias(n) for f, n in zip(connection_fields(), names)]
+    return staged.select(*lines.columns, *named, "reason")
 
 
 def connection_records(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Typed records of the valid lines, with the ``keep`` columns first."""
-    return lines.where(connection_is_valid(line_col)).select(*keep, *connection_fields(line_col))
+    staged = lines.where(connection_is_valid(line_col)).select(
+        *keep, split_drop_trailing(line_col, ",").alias("_f"))
+    return staged.select(*keep, *connection_fields())
 
 
 def numeric_vector(prefix: str = "") -> Column:
@@ -178,12 +188,14 @@ def value_record_is_valid(line: Column | str = "line") -> Column:
     return ok
 
 
-def value_fields(line: Column | str = "line") -> list[Column]:
-    """trimmed line and the four fields as BIGINT (null when not an integer)."""
-    t = trim_control(line)
-    parts = split_drop_trailing(t, ",")
-    return [t.alias("trimmed"),
-            *[int64_or_null(F.get(parts, i)).alias(n) for i, n in enumerate(VALUE_FIELDS)]]
+def value_records(lines: DataFrame, keep: list[str], line_col: str = "line",
+                  with_trimmed: bool = False) -> DataFrame:
+    """``keep`` columns, optionally the trimmed line, and the four fields as
+    BIGINT (null when not an integer), from one staged split."""
+    staged = lines.select(*keep, trim_control(line_col).alias("trimmed"))
+    staged = staged.select("*", split_drop_trailing("trimmed", ",").alias("_f"))
+    fields = [int64_or_null(F.get("_f", i)).alias(n) for i, n in enumerate(VALUE_FIELDS)]
+    return staged.select(*keep, *(["trimmed"] if with_trimmed else []), *fields)
 
 
 def value_reason(line: Column | str = "line") -> Column:
@@ -203,5 +215,5 @@ __all__ = [
     "CONN_VECTOR_FIELDS", "VALUE_FIELDS", "access_fields", "access_is_valid",
     "access_reason", "access_records", "connection_fields", "connection_is_valid",
     "connection_reason", "connection_records", "numeric_vector", "parse_access_lines",
-    "parse_connection_lines", "value_fields", "value_is_valid", "value_reason",
-    "value_record_is_valid"]
+    "parse_connection_lines", "value_is_valid", "value_reason", "value_record_is_valid",
+    "value_records"]

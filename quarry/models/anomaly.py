@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.records import CONN_CATEGORICAL_FIELDS, CONN_NUMERIC_FIELDS
 from quarry.models import clustering
 from quarry.models.features import CategoryVocabulary, Standardizer, one_hot_features
 
@@ -34,18 +35,27 @@ class AnomalyDetector:
     def fit(cls, records: DataFrame, k: int = 150, tol: float = 1e-6, top: int = 100,
             seed: int = 1, max_iter: int | None = None) -> AnomalyDetector:
         """Fit vocabulary, scaling, ``k`` centres and the threshold (the
-        ``top``-th largest training distance)."""
-        vocab = CategoryVocabulary.fit(records)
-        raw = cls.encode(records, vocab)
-        scaler = Standardizer.fit(raw, "_raw", 19 + vocab.width())
-        vectors = clustering.persisted(
-            raw.select("*", scaler.apply("_raw").alias("features")).drop("_raw"))
+        ``top``-th largest training distance).
+
+        The records are parsed once and kept (memory, then disk) for the
+        vocabulary and scaling passes; the standardized vectors are kept
+        across the k-means iterations and the threshold pass.
+        """
+        fields = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS]
+        kept = clustering.persisted(records.select(*fields))
+        vectors = None
         try:
+            vocab = CategoryVocabulary.fit(kept)
+            raw = cls.encode(kept, vocab)
+            scaler = Standardizer.fit(raw, "_raw", 19 + vocab.width())
+            vectors = clustering.persisted(raw.select(scaler.apply("_raw").alias("features")))
             model = clustering.fit_kmeans(vectors, "features", k, tol, max_iter, seed)
             scored = clustering.score_with_model(model, vectors, "features")
             threshold = clustering.top_distance_threshold(scored, top)
         finally:
-            vectors.unpersist()
+            kept.unpersist()
+            if vectors is not None:
+                vectors.unpersist()
         return cls(vocab, scaler, model, threshold)
 
     def features(self, records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ ANOMALY_K, ANOMALY_TOL, ANOMALY_TOP = 150, 1e-6, 100
 
 # ------------------------------------------------------------------ parsing
 def conn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "conn_lines", LINE_COLUMNS)
+    return read_table(spark, data_dir, "conn_lines", LINE_COLUMNS, spread_scan=True)
 
 
 def valid_connections(lines: DataFrame) -> DataFrame:
@@ -144,10 +144,10 @@ def label_centres(records: DataFrame) -> list[list[float]]:
     """The mean numeric vector of each label, in label code-point order."""
     means = (records.groupBy("label")
              .agg(*[F.avg(n).alias(n) for n in ["duration", *CONN_NUMERIC_FIELDS]]))
-    count = means.count()
-    if count > clustering.MAX_CONSTANT_CENTRES:
+    # One bounded job: at most MAX + 1 rows ever reach the driver.
+    rows = means.orderBy("label").limit(clustering.MAX_CONSTANT_CENTRES + 1).collect()
+    if len(rows) > clustering.MAX_CONSTANT_CENTRES:
         raise ValueError("too many labels to build one centre per label")
-    rows = means.orderBy("label").collect()
     return [[r[n] for n in ["duration", *CONN_NUMERIC_FIELDS]] for r in rows]
 
 
@@ -186,11 +186,11 @@ def cluster_entropy_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_threshold_scoring(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Records farther from their per-label centre than the ``top``-th
     largest distance."""
-    scored = label_centre_scores(spark, data_dir)
-    threshold = clustering.top_distance_threshold(scored, top)
-    if threshold is None:
-        return scored.select("capture_file", "line_no", "line", "distance").limit(0)
-    return (scored.where(F.col("distance") > F.lit(threshold))
+    keys = ["capture_file", "line_no"]
+    flagged = clustering.beyond_threshold(label_centre_scores(spark, data_dir), keys, top)
+    # At most ``top - 1`` rows: their raw lines come back by a broadcast join.
+    lines = conn_lines(spark, data_dir)
+    return (lines.join(F.broadcast(flagged), keys)
             .select("capture_file", "line_no", "line", "distance"))
 
 

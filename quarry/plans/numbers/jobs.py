@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.records import (
-    value_fields, value_is_valid, value_reason, value_record_is_valid)
+    value_is_valid, value_reason, value_record_is_valid, value_records)
 from quarry.operators.aggregates import min_max, partition_profile as profile_partitions
 from quarry.operators.ranking import global_positions, top_n
 from quarry.session import shared_dir
@@ -21,13 +21,13 @@ LINE_COLUMNS = ["src_file", "line_no", "line"]
 
 
 def value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "value_lines", LINE_COLUMNS)
+    return read_table(spark, data_dir, "value_lines", LINE_COLUMNS, spread_scan=True)
 
 
 def valid_values(lines: DataFrame) -> DataFrame:
     """Lines with four fields and an integer value, with ``trimmed`` and the
     four fields (id, ref and extra may be null)."""
-    return lines.where(value_is_valid("line")).select(*lines.columns, *value_fields("line"))
+    return value_records(lines.where(value_is_valid("line")), lines.columns, with_trimmed=True)
 
 
 def top_five_values(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -60,8 +60,7 @@ def descending_pair_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_value_records(lines: DataFrame) -> DataFrame:
     """Lines of four integers as (src_file, line_no, id, ref, value, extra)."""
-    return (lines.where(value_record_is_valid("line"))
-            .select("src_file", "line_no", *value_fields("line")[1:]))
+    return value_records(lines.where(value_record_is_valid("line")), ["src_file", "line_no"])
 
 
 def value_quarantine(lines: DataFrame) -> DataFrame:

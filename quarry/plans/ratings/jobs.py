@@ -25,7 +25,7 @@ RATING_SCHEMA = "user_id bigint, item_id bigint, rating int, rated_at timestamp_
 
 
 def user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_ratings", RATING_COLUMNS)
+    return read_table(spark, data_dir, "user_ratings", RATING_COLUMNS, spread_scan=True)
 
 
 def titles(spark: SparkSession, data_dir: str, columns=("item_id", "title")) -> DataFrame:

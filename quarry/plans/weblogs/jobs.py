@@ -27,7 +27,7 @@ RECORD_COLUMNS = ["log_file", "line_no", *ACCESS_RECORD_FIELDS]
 
 # ------------------------------------------------------------------ parsing
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines", LINE_COLUMNS)
+    return read_table(spark, data_dir, "access_lines", LINE_COLUMNS, spread_scan=True)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

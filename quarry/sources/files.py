@@ -16,11 +16,23 @@ from pyspark.sql import types as T
 from quarry.session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's parallelism when it came out in
+    fewer partitions (one unsplittable file, say), so CPU-heavy parsing is
+    not left to one task.  A scan of many files is returned untouched."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """A parquet table of a data folder, pruned to ``columns`` when given."""
+               columns: Sequence[str] | None = None, spread_scan: bool = False) -> DataFrame:
+    """A parquet table of a data folder, pruned to ``columns`` when given;
+    with ``spread_scan`` a scan of too few partitions is spread out."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if spread_scan else df
 
 
 def scan_text(spark: SparkSession, paths: str | Sequence[str], file_col: str = "file",
