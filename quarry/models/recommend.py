@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import top_n_per_group
+from quarry.operators.ranking import global_positions, top_n_per_group
 from quarry.operators.relational import latest_per_key
 
 ALS_RANK, ALS_ITERATIONS, ALS_REGULARIZATION = 50, 10, 0.01
@@ -30,54 +30,106 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["user_id", "item_id"], ["rated_at", "rating"])
 
 
-def check_int_ids(train: DataFrame) -> None:
-    """ALS stores ids as 32-bit integers; refuse ids outside that range
-    rather than let them wrap."""
+def ids_fit_int32(train: DataFrame) -> bool:
+    """ALS stores ids as 32-bit integers; True when every id fits."""
     lo, hi = train.agg(F.least(F.min("user_id"), F.min("item_id")),
                        F.greatest(F.max("user_id"), F.max("item_id"))).first()
-    if lo is not None and (lo < 0 or hi > INT32_MAX):
-        raise ValueError("user and item ids must lie in 0..2^31-1 for ALS")
+    return lo is None or (lo >= 0 and hi <= INT32_MAX)
+
+
+def dense_index(ids: DataFrame, column: str) -> DataFrame:
+    """(id, idx) with idx = 0..n-1 over the distinct ids, numbered without
+    gathering them in one partition."""
+    distinct = ids.select(F.col(column).alias("id")).distinct()
+    numbered = global_positions(distinct, ["id"], out="pos")
+    return numbered.select("id", (F.col("pos") - 1).cast("int").alias("idx"))
+
+
+class RatingModel:
+    """An ALS model plus, for ids beyond 32 bits, the id <-> index maps."""
+
+    def __init__(self, als: ALSModel, users: DataFrame | None = None,
+                 items: DataFrame | None = None):
+        self.als, self.users, self.items = als, users, items
+
+    def to_index(self, df: DataFrame, column: str, out: str) -> DataFrame:
+        index = self.users if column == "user_id" else self.items
+        if index is None:
+            return df.withColumn(out, F.col(column).cast("int"))
+        joined = df.join(index.select(F.col("id").alias(column), F.col("idx").alias(out)),
+                         column, "left")
+        return joined
+
+    def to_id(self, df: DataFrame, column: str, out: str, users: bool) -> DataFrame:
+        index = self.users if users else self.items
+        if index is None:
+            return df.withColumn(out, F.col(column).cast("bigint"))
+        return df.join(index.select(F.col("idx").alias(column), F.col("id").alias(out)),
+                       column)
+
+    def save(self, path: str) -> None:
+        """Save the factors, and the id maps when ids were re-indexed."""
+        self.als.write().overwrite().save(f"{path}/als")
+        for name, index in (("users", self.users), ("items", self.items)):
+            if index is not None:
+                index.write.mode("overwrite").parquet(f"{path}/{name}")
+
+    @property
+    def itemFactors(self) -> DataFrame:
+        return self.to_id(self.als.itemFactors, "id", "item_id", users=False).select(
+            F.col("item_id").alias("id"), "features")
 
 
 def fit_factors(train: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS,
-                reg: float = ALS_REGULARIZATION, seed: int = 42) -> ALSModel:
+                reg: float = ALS_REGULARIZATION, seed: int = 42) -> RatingModel:
     """Fit ALS on (user_id, item_id, rating); the training rows are kept in
-    memory and on disk across the alternating steps."""
-    check_int_ids(train)
+    memory and on disk across the alternating steps.  Ids that do not fit in
+    32 bits are mapped to dense indices first."""
+    users = items = None
+    if not ids_fit_int32(train):
+        users, items = dense_index(train, "user_id"), dense_index(train, "item_id")
+    model = RatingModel(None, users, items)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
               userCol="user", itemCol="item", ratingCol="rating",
               coldStartStrategy="nan", intermediateStorageLevel="MEMORY_AND_DISK",
               finalStorageLevel="MEMORY_AND_DISK")
-    data = train.select(F.col("user_id").cast("int").alias("user"),
-                        F.col("item_id").cast("int").alias("item"),
-                        F.col("rating").cast("float").alias("rating"))
-    return als.fit(data)
+    data = model.to_index(model.to_index(train, "user_id", "user"), "item_id", "item")
+    data = data.select("user", "item", F.col("rating").cast("float").alias("rating"))
+    model.als = als.fit(data)
+    return model
 
 
-def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
     """Prediction (dot product of factors) per (user_id, item_id); null when
     either side has no factors."""
-    scored = model.transform(pairs.select("user_id", "item_id",
-                                          F.col("user_id").cast("int").alias("user"),
-                                          F.col("item_id").cast("int").alias("item")))
+    staged = model.to_index(model.to_index(pairs.select("user_id", "item_id"),
+                                           "user_id", "user"), "item_id", "item")
+    if model.users is None:
+        # Ids beyond 32 bits match no factor: predict null rather than wrap.
+        fits = F.col("user_id").between(0, INT32_MAX) & F.col("item_id").between(0, INT32_MAX)
+        staged = staged.withColumn("user", F.when(fits, F.col("user"))) \
+            .withColumn("item", F.when(fits, F.col("item")))
+    scored = model.als.transform(staged)
     pred = F.col("prediction").cast("double")
     return scored.select("user_id", "item_id",
                          F.when(F.isnan(pred), F.lit(None).cast("double")).otherwise(pred)
                          .alias("prediction"))
 
 
-def recommend_top_k(model: ALSModel, k: int = 10) -> DataFrame:
+def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
     """Every user's ``k`` highest-predicted items: (user_id, rank, item_id,
     prediction), ties to the smaller item id."""
-    recs = model.recommendForAllUsers(k)
-    flat = recs.select(F.col("user").cast("bigint").alias("user_id"),
-                       F.explode("recommendations").alias("r"))
-    flat = flat.select("user_id", F.col("r.item").cast("bigint").alias("item_id"),
+    recs = model.als.recommendForAllUsers(k)
+    flat = recs.select("user", F.explode("recommendations").alias("r"))
+    flat = flat.select("user", F.col("r.item").alias("item"),
                        F.col("r.rating").cast("double").alias("prediction"))
-    return top_n_per_group(flat, ["user_id"], [F.desc("prediction"), F.asc("item_id")], k)
+    flat = model.to_id(model.to_id(flat, "user", "user_id", users=True), "item", "item_id",
+                       users=False)
+    return top_n_per_group(flat.select("user_id", "item_id", "prediction"), ["user_id"],
+                           [F.desc("prediction"), F.asc("item_id")], k)
 
 
-def item_factors(model: ALSModel) -> DataFrame:
+def item_factors(model: RatingModel) -> DataFrame:
     return model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
 
 

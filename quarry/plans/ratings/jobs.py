@@ -214,7 +214,7 @@ def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     factors (rank 50, 10 iterations, regularization 0.01); the model is
     saved under the shared folder for later scoring."""
     model = fitted_model(spark, data_dir)
-    model.write().overwrite().save(shared_dir(spark, "models", "ratings_als"))
+    model.save(shared_dir(spark, "models", "ratings_als"))
     pairs = user_ratings(spark, data_dir).select("user_id", "item_id").distinct()
     return recommend.predict_pairs(model, pairs)
 

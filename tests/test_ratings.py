@@ -93,3 +93,20 @@ def test_top_k_recommendations_non_increasing(spark, sf001):
         preds = [p for _, p in sorted(lst)]
         assert all(a >= b for a, b in zip(preds, preds[1:]))
         assert len(preds) <= 10
+
+
+def test_ids_beyond_32_bits_are_reindexed(spark):
+    # Made-up ratings whose ids do not fit in 32 bits.
+    big = 5_000_000_000
+    rows = [(big + u, big * 2 + i, 1 + (u * 7 + i) % 5, f"2025-01-0{1 + i % 9} 00:00:00")
+            for u in range(12) for i in range(8) if (u + i) % 3]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating int, t string") \
+        .select("user_id", "item_id", "rating", F.col("t").cast("timestamp_ntz").alias("rated_at"))
+    model = recommend.fit_factors(recommend.counted_ratings(df), rank=4, max_iter=5)
+    assert model.users is not None
+    preds = recommend.predict_pairs(model, df.select("user_id", "item_id").distinct()).collect()
+    assert len(preds) == len({(r[0], r[1]) for r in rows})
+    assert all(p.prediction is not None for p in preds)
+    recs = recommend.recommend_top_k(model, 3).collect()
+    assert {r.user_id for r in recs} == {r[0] for r in rows}
+    assert all(r.item_id >= big * 2 for r in recs)
