@@ -191,6 +191,16 @@ def title_tokens_joined(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(~null, F.size(tokens)).cast("int").alias("n_tokens"))
 
 
+def title_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space-separated token of each title (trailing empty pieces
+    dropped, inner ones kept), with its 1-based position."""
+    cat = titles(spark, data_dir)
+    tokens = split_drop_trailing("title", " ")
+    return (cat.where(F.col("title").isNotNull())
+            .select("item_id", F.posexplode(tokens).alias("pos", "token"))
+            .select("item_id", (F.col("pos") + 1).cast("int").alias("position"), "token"))
+
+
 # --------------------------------------------------------- recommendation
 def popularity_average_precision(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """AP@k per user of one most-rated-items list against the items the

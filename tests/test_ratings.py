@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 EXACT = ["broadcast_title_join", "ratings_of_user", "items_by_user", "top_rated_per_user",
          "item_rating_summary", "user_activity_summary", "rating_histogram", "genre_popularity",
          "rating_quality_report", "rating_latest_upsert", "title_tokens_joined",
-         "popularity_average_precision"]
+         "popularity_average_precision", "title_token_rows"]
 
 
 @pytest.mark.parametrize("name", EXACT)
