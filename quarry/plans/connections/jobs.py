@@ -8,6 +8,8 @@ aside; repeated lines count each time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -258,18 +260,25 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, k: int = 10,
 
 
 # ------------------------------------------------------------- k sweeps
-def sweep(vectors: DataFrame, ks, tol: float | None, labels: bool = False) -> list[tuple]:
+def sweep(vectors: DataFrame, ks, tol: float | None, labels: bool = False,
+          parallel_fits: int = 3) -> list[tuple]:
     """Fit one model per k on persisted vectors; (k, mean distance) or
-    (k, weighted label entropy)."""
-    out = []
-    for k in ks:
+    (k, weighted label entropy).
+
+    Up to ``parallel_fits`` fits run as concurrent Spark jobs over the same
+    cached vectors, which keeps executors busy while the driver updates
+    centres between iterations; every fit is seeded, so results do not
+    depend on the overlap.
+    """
+    def one(k: int) -> tuple:
         model = clustering.fit_kmeans(vectors, "features", k, tol)
         scored = clustering.score_with_model(model, vectors, "features")
         if labels:
-            out.append((k, clustering.weighted_entropy(scored).first()["score"]))
-        else:
-            out.append((k, clustering.mean_distance(scored).first()["score"]))
-    return out
+            return k, clustering.weighted_entropy(scored).first()["score"]
+        return k, clustering.mean_distance(scored).first()["score"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        return list(pool.map(one, list(ks)))
 
 
 def k_sweep_raw_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
