@@ -44,6 +44,29 @@ def lookup_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: st
     return large.join(small, list(keys), how)
 
 
+def strict_lookup_join(large: DataFrame, small: DataFrame, keys: Sequence[str],
+                       on_missing: str = "error",
+                       broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Many-to-one lookup with a policy for keys absent from ``small``:
+    ``null`` keeps the row with null lookup columns, ``drop`` removes it,
+    ``error`` fails the job.
+
+    The error is raised from a filter over a match marker, so it fires even
+    when the caller only counts rows (a projection could be pruned away).
+    """
+    if on_missing not in ("null", "drop", "error"):
+        raise ValueError("on_missing must be 'null', 'drop' or 'error'")
+    if on_missing == "drop":
+        return lookup_join(large, small, keys, "inner", broadcast_limit)
+    marked = small.withColumn("_matched", F.lit(True))
+    joined = lookup_join(large, marked, keys, "left", broadcast_limit)
+    if on_missing == "error":
+        missing = F.concat(F.lit("lookup key not found: "),
+                           F.to_json(F.struct(*[F.col(k) for k in keys])))
+        joined = joined.where(F.coalesce(F.col("_matched"), F.raise_error(missing).cast("boolean")))
+    return joined.drop("_matched")
+
+
 def missing_keys_report(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """Keys of ``large`` absent from ``small``, with how many rows carry each."""
     return (large.join(small.select(key), key, "left_anti")

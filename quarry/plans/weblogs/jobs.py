@@ -18,6 +18,7 @@ from quarry.functions.records import (
 from quarry.functions.text import date_time_ntz
 from quarry.operators.aggregates import salted_sum
 from quarry.operators.ranking import global_positions, top_n
+from quarry.operators.relational import project_columns
 from quarry.session import fresh_dir, shared_dir
 from quarry.sources.files import join_fields, read_table, write_text_lines
 
@@ -161,8 +162,9 @@ def first_log_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 def ip_url_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records projected to renamed client and request columns."""
     records = valid_records(access_lines(spark, data_dir))
-    return records.select("log_file", "line_no", F.col("ip").alias("client_ip"),
-                          F.col("url").alias("path"), F.col("response_code").alias("status"))
+    return project_columns(records, {"log_file": "log_file", "line_no": "line_no",
+                                     "client_ip": "ip", "path": "url",
+                                     "status": "response_code"})
 
 
 def url_path_segments(spark: SparkSession, data_dir: str) -> DataFrame:

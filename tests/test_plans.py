@@ -76,3 +76,16 @@ def test_salted_sum_equals_plain_sum(spark, rows):
         t, n = want.get(k, (0, 0))
         want[k] = (t + v, n + 1)
     assert got == want
+
+
+def test_strict_lookup_policies(spark):
+    import pytest
+    from quarry.operators.joins import strict_lookup_join
+    big = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)], "key int, value double")
+    small = spark.createDataFrame([(1, "one"), (2, "two")], "key int, name string")
+    assert strict_lookup_join(big, small, ["key"], "null").count() == 4
+    assert strict_lookup_join(big, small, ["key"], "drop").count() == 3
+    with pytest.raises(Exception):
+        strict_lookup_join(big, small, ["key"], "error").count()
+    ok = strict_lookup_join(big.where("key < 3"), small, ["key"], "error")
+    assert sorted(r.name for r in ok.collect()) == ["one", "one", "two"]
