@@ -27,6 +27,10 @@ ACCESS_RECORD_FIELDS = ["ip", "client_id", "user_id", "date_time", "method", "ur
                         "protocol", "response_code", "bytes"]
 # Seven '#'-fields; the fifth holds exactly two spaces; the last two are integers.
 ACCESS_LINE_RE = r"^[^#]*#[^#]*#[^#]*#[^#]*#[^ #]* [^ #]* [^ #]*#[+-]?[0-9]+#[+-]?[0-9]+\z"
+# The same shape with numbers short enough to be in range by their digits
+# alone (code below 10^9, bytes unsigned below 10^18): almost every line.
+ACCESS_LINE_FAST_RE = (r"^[^#]*#[^#]*#[^#]*#[^#]*#[^ #]* [^ #]* [^ #]*"
+                       r"#[+-]?0*[0-9]{1,9}#\+?0*[0-9]{1,18}\z")
 
 
 def access_clean(line: Column | str = "line") -> Column:
@@ -35,12 +39,14 @@ def access_clean(line: Column | str = "line") -> Column:
 
 
 def access_is_valid(line: Column | str = "line") -> Column:
+    """One regex proves most lines valid; long numbers get range checks."""
     clean = access_clean(line)
     code = F.substring_index(F.substring_index(clean, "#", -2), "#", 1)
     nbytes = F.substring_index(clean, "#", -1)
-    return (F.coalesce(clean.rlike(ACCESS_LINE_RE), F.lit(False))
-            & code.try_cast("int").isNotNull()
-            & F.coalesce(nbytes.try_cast("bigint") >= 0, F.lit(False)))
+    checked = (F.coalesce(clean.rlike(ACCESS_LINE_RE), F.lit(False))
+               & code.try_cast("int").isNotNull()
+               & F.coalesce(nbytes.try_cast("bigint") >= 0, F.lit(False)))
+    return F.coalesce(clean.rlike(ACCESS_LINE_FAST_RE), F.lit(False)) | checked
 
 
 def _split_access(lines: DataFrame, line: str) -> DataFrame:
