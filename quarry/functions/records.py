@@ -172,6 +172,10 @@ _INT = r"[+-]?[0-9]+"
 VALUE_LINE_RE = rf"^[^,]*,[^,]*,{_INT},[^,]+,*\z"
 # Four integer fields.
 VALUE_RECORD_RE = rf"^{_INT},{_INT},{_INT},{_INT},*\z"
+# Integers of at most 18 digits are within 64 bits by their length alone.
+_SHORT_INT = r"[+-]?0*[0-9]{1,18}"
+VALUE_LINE_FAST_RE = rf"^[^,]*,[^,]*,{_SHORT_INT},[^,]+,*\z"
+VALUE_RECORD_FAST_RE = rf"^{_SHORT_INT},{_SHORT_INT},{_SHORT_INT},{_SHORT_INT},*\z"
 
 
 def _nth_field(text: Column, n: int) -> Column:
@@ -181,8 +185,9 @@ def _nth_field(text: Column, n: int) -> Column:
 def value_is_valid(line: Column | str = "line") -> Column:
     """Non-blank, four fields, third an integer within 64 bits."""
     t = trim_control(line)
-    return (F.coalesce(t.rlike(VALUE_LINE_RE), F.lit(False))
-            & _nth_field(t, 3).try_cast("bigint").isNotNull())
+    checked = (F.coalesce(t.rlike(VALUE_LINE_RE), F.lit(False))
+               & _nth_field(t, 3).try_cast("bigint").isNotNull())
+    return F.coalesce(t.rlike(VALUE_LINE_FAST_RE), F.lit(False)) | checked
 
 
 def value_record_is_valid(line: Column | str = "line") -> Column:
@@ -191,7 +196,7 @@ def value_record_is_valid(line: Column | str = "line") -> Column:
     ok = F.coalesce(t.rlike(VALUE_RECORD_RE), F.lit(False))
     for n in range(1, 5):
         ok = ok & _nth_field(t, n).try_cast("bigint").isNotNull()
-    return ok
+    return F.coalesce(t.rlike(VALUE_RECORD_FAST_RE), F.lit(False)) | ok
 
 
 def value_records(lines: DataFrame, keep: list[str], line_col: str = "line",
