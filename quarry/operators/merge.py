@@ -1,43 +1,32 @@
 """Keyed tables maintained by latest-wins merges.
 
-A table is a folder of immutable versions ``v=<n>``; a merge reads the
-current version, unions the incoming rows, keeps the greatest row per key
-and commits the result as the next version.  Because "greatest by a fixed
+A table is a folder of immutable versions (``versions/v=<n>``) and a log of
+one-row commit records (``commits/v=<n>``); a merge reads the current
+version, unions the incoming rows, keeps the greatest row per key, writes
+the result as the next version and then commits it.  Because "greatest by a fixed
 total order" is associative, commutative and idempotent, merging batches in
 any order, or the same batch twice, gives the same table, and readers never
-see a half-written version (a version counts once its ``_SUCCESS`` marker
-exists).
+see a half-written version (a version counts once its commit exists).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quarry.operators.relational import latest_per_key
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write completed."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
+    """Version numbers recorded in the table's commit log."""
+    try:
+        rows = spark.read.parquet(f"{path}/commits").select("version").collect()
+    except AnalysisException:
         return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+    return sorted({r.version for r in rows})
 
 
 class LatestWinsTable:
@@ -57,13 +46,20 @@ class LatestWinsTable:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/v={v}")
 
     def merge(self, updates: DataFrame) -> int:
-        """Merge rows in and commit the next version; returns its number."""
+        """Merge rows in and commit the next version; returns its number.
+
+        The data is written first and the one-row commit record after it, so
+        a failed write leaves no commit and the next merge simply rewrites
+        that version.
+        """
         current = self.current()
         merged = latest_per_key(current.unionByName(updates.select(*current.columns)),
                                 self.keys, self.order)
         nxt = self.version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        merged.write.mode("overwrite").parquet(f"{self.path}/versions/v={nxt}")
+        (self.spark.createDataFrame([(nxt,)], "version int")
+         .write.mode("overwrite").parquet(f"{self.path}/commits/v={nxt}"))
         return nxt

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.relational import latest_per_key
 
+# New files taken per micro-batch, so a backlog is worked off in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def read_stream(spark: SparkSession, source_dir: str, schema: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
