@@ -118,15 +118,23 @@ def predict_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
 
 def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
     """Every user's ``k`` highest-predicted items: (user_id, rank, item_id,
-    prediction), ties to the smaller item id."""
+    prediction), ties to the smaller item id.
+
+    Each user's list arrives as one array; it is re-ordered in place (by
+    prediction descending, then item) and numbered, so no shuffle is added.
+    """
     recs = model.als.recommendForAllUsers(k)
-    flat = recs.select("user", F.explode("recommendations").alias("r"))
-    flat = flat.select("user", F.col("r.item").alias("item"),
-                       F.col("r.rating").cast("double").alias("prediction"))
+    ordered = F.sort_array(F.transform("recommendations", lambda r: F.struct(
+        (-r["rating"].cast("double")).alias("neg"), r["item"].alias("item"))))
+    flat = recs.select("user", F.posexplode(ordered).alias("pos", "r")).select(
+        "user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item").alias("item"),
+        (-F.col("r.neg")).alias("prediction"))
+    if model.users is None:
+        return flat.select(F.col("user").cast("bigint").alias("user_id"), "rank",
+                           F.col("item").cast("bigint").alias("item_id"), "prediction")
     flat = model.to_id(model.to_id(flat, "user", "user_id", users=True), "item", "item_id",
                        users=False)
-    return top_n_per_group(flat.select("user_id", "item_id", "prediction"), ["user_id"],
-                           [F.desc("prediction"), F.asc("item_id")], k)
+    return flat.select("user_id", "rank", "item_id", "prediction")
 
 
 def item_factors(model: RatingModel) -> DataFrame:
