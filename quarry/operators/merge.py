@@ -11,7 +11,6 @@ see a half-written version (a version counts once its commit exists).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException

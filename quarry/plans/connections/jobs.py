@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from quarry.models.features import (
 from quarry.operators.aggregates import value_counts
 from quarry.operators.ranking import global_positions
 from quarry.session import fresh_dir, shared_dir
-from quarry.sources.files import join_fields, read_table, split_delimited_lines, write_text_lines
+from quarry.sources.files import read_table, split_delimited_lines, write_text_lines
 
 LINE_COLUMNS = ["capture_file", "line_no", "line"]
 RECORD_COLUMNS = ["capture_file", "line_no", "duration", *CONN_CATEGORICAL_FIELDS,
@@ -223,7 +225,7 @@ def kmeans_centres(spark: SparkSession, data_dir: str, k: int = ANOMALY_K,
     try:
         model = clustering.fit_kmeans(vectors, "features", k, tol)
         sizes = (model.setFeaturesCol("_vec").setPredictionCol("cluster")
-                 .transform(vectors.select(clustering.array_to_vector("features").alias("_vec")))
+                 .transform(vectors.select(array_to_vector("features").alias("_vec")))
                  .groupBy("cluster").agg(F.count(F.lit(1)).alias("size")))
         table = clustering.centres_table(spark, clustering.centres(model))
         out = table.join(sizes, "cluster", "left").select(
@@ -248,7 +250,7 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, k: int = 10,
         model = clustering.fit_kmeans(vectors, "features", k, 1e-4)
         sample = vectors.sample(False, fraction, seed)
         scored = (model.setFeaturesCol("_vec").setPredictionCol("cluster")
-                  .transform(sample.withColumn("_vec", clustering.array_to_vector("features"))))
+                  .transform(sample.withColumn("_vec", array_to_vector("features"))))
         text = scored.select(F.concat_ws(",", F.col("cluster").cast("string"),
                                          F.array_join(F.col("features").cast("array<string>"), ","))
                              .alias("text"))
@@ -286,7 +288,7 @@ def k_sweep_raw_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     (tolerance 1e-4) on the raw numeric vectors."""
     records = valid_connections(conn_lines(spark, data_dir))
     vectors = clustering.persisted(records.select(numeric_features().alias("features")))
-    default_tol = clustering.KMeans().getTol()
+    default_tol = KMeans().getTol()
     try:
         rows = [(k, default_tol, s) for k, s in sweep(vectors, range(5, 31, 5), None)]
         rows += [(k, 1e-4, s) for k, s in sweep(vectors, range(30, 101, 10), 1e-4)]
