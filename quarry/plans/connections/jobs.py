@@ -263,7 +263,7 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, k: int = 10,
 
 # ------------------------------------------------------------- k sweeps
 def sweep(vectors: DataFrame, ks, tol: float | None, labels: bool = False,
-          parallel_fits: int = 3) -> list[tuple]:
+          parallel_fits: int = 5) -> list[tuple]:
     """Fit one model per k on persisted vectors; (k, mean distance) or
     (k, weighted label entropy).
 

@@ -117,3 +117,15 @@ def test_log_export_refuses_existing_folder(spark, sf0001, scratch_dir):
     with pytest.raises(Exception):
         web.log_text_export(spark, sf0001, out)
     assert spark.read.text(out).count() == written
+
+
+def test_concurrent_sweep_equals_sequential(spark, sf0001):
+    records = conn.valid_connections(conn.conn_lines(spark, sf0001))
+    vectors = clustering.persisted(records.select(conn.numeric_features().alias("features")))
+    try:
+        one = conn.sweep(vectors, [2, 3, 4], 1e-4, parallel_fits=1)
+        many = conn.sweep(vectors, [2, 3, 4], 1e-4, parallel_fits=3)
+    finally:
+        vectors.unpersist()
+    assert [k for k, _ in one] == [2, 3, 4]
+    assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(one, many))
