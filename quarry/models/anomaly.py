@@ -9,6 +9,7 @@ reloaded to score new records, alone or inside a streaming query.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
@@ -26,6 +27,9 @@ class AnomalyDetector:
     scaler: Standardizer
     model: KMeansModel
     threshold: float | None
+    # (keys..., distance) of the training records beyond the threshold, kept
+    # when fit() is given key columns; at most ``top - 1`` rows by the rule.
+    training_anomalies: list | None = None
 
     @staticmethod
     def encode(records: DataFrame, vocabulary: CategoryVocabulary) -> DataFrame:
@@ -33,7 +37,8 @@ class AnomalyDetector:
 
     @classmethod
     def fit(cls, records: DataFrame, k: int = 150, tol: float = 1e-6, top: int = 100,
-            seed: int = 1, max_iter: int | None = None) -> AnomalyDetector:
+            seed: int = 1, max_iter: int | None = None,
+            keys: Sequence[str] = ()) -> AnomalyDetector:
         """Fit vocabulary, scaling, ``k`` centres and the threshold (the
         ``top``-th largest training distance).
 
@@ -42,21 +47,28 @@ class AnomalyDetector:
         across the k-means iterations and the threshold pass.
         """
         fields = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS]
-        kept = clustering.persisted(records.select(*fields))
+        kept = clustering.persisted(records.select(*keys, *fields))
         vectors = None
         try:
             vocab = CategoryVocabulary.fit(kept)
             raw = cls.encode(kept, vocab)
             scaler = Standardizer.fit(raw, "_raw", 19 + vocab.width())
-            vectors = clustering.persisted(raw.select(scaler.apply("_raw").alias("features")))
+            vectors = clustering.persisted(
+                raw.select(*keys, scaler.apply("_raw").alias("features")))
             model = clustering.fit_kmeans(vectors, "features", k, tol, max_iter, seed)
             scored = clustering.score_with_model(model, vectors, "features")
             threshold = clustering.top_distance_threshold(scored, top)
+            flagged = None
+            if keys and threshold is not None:
+                # Strictly beyond the top-th largest distance: fewer than
+                # ``top`` rows, so collecting them is bounded.
+                flagged = (scored.where(F.col("distance") > F.lit(threshold))
+                           .select(*keys, "distance").collect())
         finally:
             kept.unpersist()
             if vectors is not None:
                 vectors.unpersist()
-        return cls(vocab, scaler, model, threshold)
+        return cls(vocab, scaler, model, threshold, flagged if keys else None)
 
     def features(self, records: DataFrame) -> DataFrame:
         raw = self.encode(records, self.vocabulary)

@@ -209,10 +209,16 @@ def connection_anomaly_report(spark: SparkSession, data_dir: str, k: int = ANOMA
     """Fit the detector (one-hot, standardize, k-means) on the valid
     records, save it under the shared folder, and return the records
     beyond its distance threshold."""
-    records = valid_connections(conn_lines(spark, data_dir))
-    detector = AnomalyDetector.fit(records, k, tol, top)
+    keys = ["capture_file", "line_no"]
+    lines = conn_lines(spark, data_dir)
+    detector = AnomalyDetector.fit(valid_connections(lines), k, tol, top, keys=keys)
     detector.save(spark, shared_dir(spark, "models", "connection_anomaly"))
-    return detector.anomalies(records).select("capture_file", "line_no", "line", "distance")
+    # The fit scored every record once; fewer than ``top`` were beyond the
+    # threshold, and their raw lines come back by a broadcast join.
+    flagged = spark.createDataFrame(detector.training_anomalies or [],
+                                    "capture_file string, line_no bigint, distance double")
+    return (lines.join(F.broadcast(flagged), keys)
+            .select("capture_file", "line_no", "line", "distance"))
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str, k: int = ANOMALY_K,
