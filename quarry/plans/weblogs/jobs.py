@@ -67,6 +67,12 @@ def read_written_records(spark: SparkSession, records_path: str) -> DataFrame:
     return spark.read.schema(_record_schema()).parquet(records_path).select(*RECORD_COLUMNS)
 
 
+def read_written_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine written by ``write_parsed``: (log_file, line_no, line, reason)."""
+    return (spark.read.schema(_record_schema() + ", line string, reason string")
+            .parquet(quarantine_path).select("log_file", "line_no", "line", "reason"))
+
+
 def _record_schema() -> str:
     return ("log_file string, line_no bigint, ip string, client_id string, user_id string, "
             "date_time string, method string, url string, protocol string, "

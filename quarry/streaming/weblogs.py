@@ -37,6 +37,12 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return rows.select(*RECORD_COLUMNS)
 
 
+def read_ingest_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """Lines the streaming ingest set aside, with their reason."""
+    rows = read_batches(spark, table_path, _record_schema_with_extras(), "part=quarantine")
+    return rows.select("log_file", "line_no", "line", "reason")
+
+
 def _record_schema_with_extras() -> str:
     return ("log_file string, line_no bigint, ip string, client_id string, user_id string, "
             "date_time string, method string, url string, protocol string, "

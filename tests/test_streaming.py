@@ -50,6 +50,8 @@ def test_ingest_restart_exactly_once(spark, sf001, scratch_dir):
     run_in_drops(spark, scratch_dir, drops, lambda s: sweb.start_ingest(s, table, ckpt))
     got = sweb.read_ingested(spark, table)
     assert_same(got, sf001, load_sql(PKG, "access_log_stream_ingest"))
+    assert_same(sweb.read_ingest_quarantine(spark, table), sf001,
+                load_sql("quarry.plans.weblogs", "access_log_quarantine"))
 
 
 @pytest.mark.parametrize("name,start,read", [

@@ -16,3 +16,16 @@ def test_matches_reference_sql(spark, name, data, request):
     data_dir = request.getfixturevalue(data)
     df = getattr(jobs, name)(spark, data_dir)
     assert assert_same(df, data_dir, load_sql(PKG, name)) > 0
+
+
+def test_ingest_writes_records_and_quarantine(spark, sf001, scratch_dir):
+    records_path, quarantine_path = jobs.write_parsed(jobs.access_lines(spark, sf001),
+                                                      scratch_dir + "/logs")
+    assert_same(jobs.read_written_records(spark, records_path), sf001,
+                load_sql(PKG, "access_log_ingest"))
+    assert_same(jobs.read_written_quarantine(spark, quarantine_path), sf001,
+                load_sql(PKG, "access_log_quarantine"))
+    # A rerun replaces the earlier output.
+    jobs.write_parsed(jobs.access_lines(spark, sf001), scratch_dir + "/logs")
+    assert jobs.read_written_records(spark, records_path).count() == \
+        jobs.valid_records(jobs.access_lines(spark, sf001)).count()
