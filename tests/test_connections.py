@@ -62,3 +62,13 @@ def test_standardize_constant_column(spark):
     got = sorted(tuple(r[0]) for r in df.select(sc.apply("v")).collect())
     assert [round(a, 6) for a, _ in got] == [-1.224745, 0.0, 1.224745]
     assert all(b == 0.0 for _, b in got)
+
+
+def test_record_parse_writes_quarantine_without_headers(spark, sf001):
+    conn.connection_record_parse(spark, sf001)
+    base = spark.conf.get("spark.checkpoint.dir") + "/quarry/tables/connections"
+    written = (spark.read.parquet(base + "/part=quarantine")
+               .select("capture_file", "line_no", "line", "reason"))
+    sql = load_sql("quarry.plans.connections", "connection_line_quarantine").replace(
+        "WHERE reason IS NOT NULL", "WHERE reason IS NOT NULL AND reason <> 'header'")
+    assert assert_same(written, sf001, sql) > 0

@@ -70,3 +70,16 @@ def test_latest_merge_is_order_free_and_idempotent(spark, scratch_dir):
     a = sorted(map(tuple, first.current().collect()))
     b = sorted(map(tuple, second.current().collect()))
     assert a == b and [r[2] for r in a] == [20.0, 5.0]
+
+
+def test_value_quarantine_matches_rules(spark, sf001, odd):
+    for data in (sf001, odd):
+        lines = numbers.value_lines(spark, data)
+        bad = {(r.src_file, r.line_no): r.reason for r in numbers.value_quarantine(lines).collect()}
+        good = {(r.src_file, r.line_no) for r in numbers.parsed_value_records(lines).collect()}
+        blank = {(r.src_file, r.line_no) for r in lines.where(
+            F.trim("line", F.lit("".join(chr(i) for i in range(33)))) == "").collect()}
+        total = lines.count()
+        assert not (set(bad) & good) and not (set(bad) & blank)
+        assert len(bad) + len(good) + len(blank) == total
+        assert set(bad.values()) <= {"fields", "value", "number"}
