@@ -26,9 +26,17 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(text: str) -> str:
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'")
+               .replace("\r", "\\r").replace("\n", "\\n").replace("\t", "\\t"))
+    return f"'{escaped}'"
+
+
 def strip_trailing(c: Column | str, chars: str) -> Column:
     """Remove any run of the given characters from the end."""
-    return F.rtrim(col_of(c), F.lit(chars))
+    if isinstance(c, str):
+        return F.expr(f"TRIM(TRAILING {_sql_literal(chars)} FROM `{c}`)")
+    return F.regexp_replace(c, f"[{re.escape(chars)}]+\\z", "")
 
 
 # Every character from U+0000 to U+0020, as a trim set.
@@ -37,7 +45,7 @@ CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 def trim_control(c: Column | str) -> Column:
     """Trim characters up to U+0020 (spaces, tabs, CR, ...) at both ends."""
-    return F.trim(col_of(c), F.lit(CONTROL_CHARS))
+    return F.btrim(col_of(c), F.lit(CONTROL_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -78,7 +78,7 @@ def test_value_quarantine_matches_rules(spark, sf001, odd):
         bad = {(r.src_file, r.line_no): r.reason for r in numbers.value_quarantine(lines).collect()}
         good = {(r.src_file, r.line_no) for r in numbers.parsed_value_records(lines).collect()}
         blank = {(r.src_file, r.line_no) for r in lines.where(
-            F.trim("line", F.lit("".join(chr(i) for i in range(33)))) == "").collect()}
+            F.btrim("line", F.lit("".join(chr(i) for i in range(33)))) == "").collect()}
         total = lines.count()
         assert not (set(bad) & good) and not (set(bad) & blank)
         assert len(bad) + len(good) + len(blank) == total
