@@ -187,10 +187,13 @@ def daily_traffic_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and bytes per calendar day of the event time and response code."""
     records = valid_records(access_lines(spark, data_dir))
     ts = date_time_ntz("date_time")
+    # Lines without a valid time form a null-day group, dropped by a filter
+    # on the aggregate: a filter on ``day`` itself would be pushed down to
+    # the scan and repeat the line split there.
     return (records.select(F.to_date(ts).alias("day"), "response_code", "bytes")
-            .where(F.col("day").isNotNull())
             .groupBy("day", "response_code")
-            .agg(F.count(F.lit(1)).alias("hits"), F.sum("bytes").alias("total_bytes")))
+            .agg(F.count("day").alias("hits"), F.sum("bytes").alias("total_bytes"))
+            .where(F.col("hits") > 0))
 
 
 def top_urls_by_hits(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -228,10 +231,12 @@ def approx_distinct_ips_per_day(spark: SparkSession, data_dir: str,
     """HyperLogLog++ estimate of distinct IPs per day (relative standard
     deviation ``rsd``; constant memory per group whatever the traffic)."""
     records = valid_records(access_lines(spark, data_dir))
+    # As in daily_traffic_by_code, the null-day group is dropped after aggregating.
     return (records.select(F.to_date(date_time_ntz("date_time")).alias("day"), "ip")
-            .where(F.col("day").isNotNull())
             .groupBy("day")
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("est_distinct_ips")))
+            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("est_distinct_ips"),
+                 F.count("day").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
 
 
 def approx_bytes_quantiles(spark: SparkSession, data_dir: str,
