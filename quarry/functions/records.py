@@ -190,6 +190,13 @@ def value_is_valid(line: Column | str = "line") -> Column:
     return F.coalesce(t.rlike(VALUE_LINE_FAST_RE), F.lit(False)) | checked
 
 
+def value_extra_is_integer(line: Column | str = "line") -> Column:
+    """The fourth field is an integer within 64 bits (checked on the line)."""
+    extra = _nth_field(trim_control(line), 4)
+    return F.coalesce(extra.rlike(rf"^{_INT}\z") & extra.try_cast("bigint").isNotNull(),
+                      F.lit(False))
+
+
 def value_record_is_valid(line: Column | str = "line") -> Column:
     """Four integer fields, each within 64 bits."""
     t = trim_control(line)
@@ -226,5 +233,6 @@ __all__ = [
     "CONN_VECTOR_FIELDS", "VALUE_FIELDS", "access_fields", "access_is_valid",
     "access_reason", "access_records", "connection_fields", "connection_is_valid",
     "connection_reason", "connection_records", "numeric_vector", "parse_access_lines",
-    "parse_connection_lines", "value_is_valid", "value_reason", "value_record_is_valid",
+    "parse_connection_lines", "value_extra_is_integer", "value_is_valid", "value_reason",
+    "value_record_is_valid",
     "value_records"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.records import (
-    value_is_valid, value_reason, value_record_is_valid, value_records)
+    value_extra_is_integer, value_is_valid, value_reason, value_record_is_valid, value_records)
 from quarry.operators.aggregates import min_max, partition_profile as profile_partitions
 from quarry.operators.ranking import global_positions, top_n
 from quarry.session import shared_dir
@@ -52,8 +52,9 @@ def value_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def descending_pair_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ordered by value, then extra, both descending, with the trimmed
     line; native numeric ordering, so extreme values sort correctly."""
-    rows = (valid_values(value_lines(spark, data_dir)).where(F.col("extra").isNotNull())
-            .select("src_file", "line_no", "value", "extra", F.col("trimmed").alias("line")))
+    lines = value_lines(spark, data_dir).where(value_extra_is_integer("line"))
+    rows = valid_values(lines).select("src_file", "line_no", "value", "extra",
+                                      F.col("trimmed").alias("line"))
     ranked = global_positions(rows, [F.desc("value"), F.desc("extra"), "src_file", "line_no"])
     return ranked.select("position", "value", "extra", "line")
 
