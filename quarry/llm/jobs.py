@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, exact_dedup, language, mixing, simhash, token_codes)
+from quarry.llm import (decontamination, exact_dedup, language, mixing, quality, sharding, simhash,
+                        token_codes, toxicity, warc)
+from quarry.operators.joins import lookup_join
 from quarry.sources.files import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +78,53 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.repetitions(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled
+    ones; ``held_out`` marks the rest."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where("toxic is not null")
+    held_out = _remainder(4) == 2
+    labelled = lookup_join(documents, labels.where(~held_out).dropDuplicates(["doc_id"]), ["doc_id"], "inner")
+    score = toxicity.scorer(toxicity.fit(labelled), spark)
+    return (documents.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and list the records read back."""
+    return archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def archive_pages(pages: DataFrame) -> DataFrame:
+    """Write ``pages`` as web archives and list the records read back."""
+    return warc.read_archives(warc.write_archives(pages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as 24 shards of equal row counts, close in source,
+    language and length, and list the rows read back."""
+    return shard_corpus(read_table(spark, data_dir, "documents"))
+
+
+def shard_corpus(documents: DataFrame, shards: int = 24) -> DataFrame:
+    """Write ``documents`` as shards and list the rows read back."""
+    written = sharding.write_shards(documents, ["source", "lang", "n_chars"], shards)
+    text = F.coalesce("text", F.lit(""))
+    return written.select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
+                          F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its section
+    there (the language), learned from four fifths of the labelled ones.
+    ``kept`` marks documents more likely good than bad."""
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    held_out = _remainder(5) == 0
+    scored = quality.score(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "text_score", "site_score", "score",
+                         (F.col("score") >= 0.5).alias("kept"))

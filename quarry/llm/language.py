@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import LOWER, text_bytes
+from quarry.operators.joins import lookup_join
 
 SLOTS = 1 << 16         # n-grams are hashed to this many places
 ORDERS = 3
@@ -82,8 +83,8 @@ def fit(labelled: DataFrame, max_rows: int = 2000, landmarks: int = 200,
     there are none.
 
     At most ``max_rows`` rows are used, the same number from each language as
-    far as there are so many, drawn by a hash of the text; the driver receives
-    their n-grams (8 KB a row), never the texts.
+    far as there are so many, drawn by a hash of ``doc_id``; the driver receives
+    their n-grams (8 KB a row), never the texts.  Rows without an id are not drawn.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,14 +92,19 @@ def fit(labelled: DataFrame, max_rows: int = 2000, landmarks: int = 200,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())],
                                              names=["lang", "grams"])
 
-    rows = (labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"),
-                            F.xxhash64("text").alias("draw"))
-            .where("lang is not null and text rlike '\\\\p{L}'"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = (rows.select("lang", "draw").withColumn("turn", turn).where(F.col("turn") <= max_rows)
-             .orderBy("turn", "lang").limit(max_rows).select("lang", "draw").distinct())
-    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    found = (sample.select("lang", "text").mapInArrow(describe, "lang string, grams binary")
+    # The ids are drawn without reading texts.  A hash thins frequent languages
+    # out first, so that no task ranks more than about twice the sample.
+    keyed = labelled.where("lang is not null and doc_id is not null").select(
+        "doc_id", F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"))
+    sizes = keyed.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    likely = F.pmod("draw", F.lit(1 << 30)) * F.col("n") <= 2.0 * max_rows * (1 << 30)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    drawn = (lookup_join(keyed, sizes, ["lang"], "inner").where(likely).withColumn("turn", turn)
+             .orderBy("turn", "lang").limit(max_rows).select("doc_id").distinct())
+    sample = (labelled.where("lang is not null and text rlike '\\\\p{L}'")
+              .join(F.broadcast(drawn), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+              .select(F.col("lang").cast("string"), F.col("text").cast("string")))
+    found = (sample.mapInArrow(describe, "lang string, grams binary")
              .orderBy("lang", "grams").toArrow())
     if not found.num_rows:
         return None

@@ -23,7 +23,7 @@ def open_output(uri: str) -> pa.NativeFile:
     """A new file at ``uri`` (local path, file://, hdfs://, s3://, ...)."""
     system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)
 
 
 def open_input(uri: str) -> pa.NativeFile:
