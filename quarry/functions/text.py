@@ -19,7 +19,7 @@ CONTROL_OR_SPACE = r"[\x00-\x20]"
 
 INTEGER_RE = r"^[+-]?[0-9]+\z"
 DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def col_of(c: Column | str) -> Column:

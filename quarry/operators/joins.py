@@ -19,9 +19,9 @@ def estimated_bytes(df: DataFrame) -> int:
     exprs = [F.lit(16)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            exprs.append(F.coalesce(F.length(field.name), F.lit(0)) + 8)
+            exprs.append(F.coalesce(F.octet_length(field.name), F.lit(0)) + 8)
         elif isinstance(field.dataType, T.ArrayType):
-            exprs.append(F.coalesce(F.length(F.to_json(F.col(field.name))), F.lit(0)) + 8)
+            exprs.append(F.coalesce(F.octet_length(F.to_json(F.col(field.name))), F.lit(0)) + 8)
         else:
             exprs.append(F.lit(8))
     total = exprs[0]

@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from quarry.operators.relational import latest_per_key
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers recorded in the table's commit log."""
+def committed_version(spark: SparkSession, path: str) -> int:
+    """The latest version recorded in the table's commit log, 0 if none."""
     try:
-        rows = spark.read.parquet(f"{path}/commits").select("version").collect()
+        return spark.read.parquet(f"{path}/commits").agg({"version": "max"}).first()[0] or 0
     except AnalysisException:
-        return []
-    return sorted({r.version for r in rows})
+        return 0
 
 
 class LatestWinsTable:
@@ -38,8 +37,7 @@ class LatestWinsTable:
         self.keys, self.order, self.schema = list(keys), list(order), schema
 
     def version(self) -> int:
-        versions = committed_versions(self.spark, self.path)
-        return versions[-1] if versions else 0
+        return committed_version(self.spark, self.path)
 
     def current(self) -> DataFrame:
         v = self.version()

@@ -60,7 +60,8 @@ def connection_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("reason").isNull(), F.lit("records")).otherwise(F.lit("quarantine"))
         .alias("part"))
     out.write.mode("overwrite").partitionBy("part").parquet(base)
-    return spark.read.parquet(f"{base}/part=records").select(*RECORD_COLUMNS)
+    return (spark.read.schema(out.schema).parquet(base).where("part = 'records'")
+            .select(*RECORD_COLUMNS))
 
 
 def connection_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,4 +93,5 @@ def value_scaled_by_ten(spark: SparkSession, data_dir: str, divisor: float = 10.
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, minimum and maximum value in each non-empty partition of the
     parsed values, to spot skewed layouts."""
-    return profile_partitions(valid_values(value_lines(spark, data_dir)), "value")
+    lines = read_table(spark, data_dir, "value_lines", LINE_COLUMNS)  # in the layout it is stored in
+    return profile_partitions(valid_values(lines), "value")

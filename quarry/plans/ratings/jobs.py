@@ -159,9 +159,10 @@ def rating_table(spark: SparkSession, path: str) -> LatestWinsTable:
 
 def merge_ratings(table: LatestWinsTable, batch: DataFrame, quarantine_path: str) -> int:
     """Merge a batch of ratings: rows with a rating outside 1-5 (or null) go
-    to the quarantine and never replace a value."""
+    to the quarantine and never replace a value.  ``quarantine_path`` belongs
+    to the batch: merging it again writes the same rows there again."""
     ok = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
-    batch.where(~ok).write.mode("append").parquet(quarantine_path)
+    batch.where(~ok).write.mode("overwrite").parquet(quarantine_path)
     return table.merge(batch.where(ok).select(*RATING_COLUMNS))
 
 
@@ -175,7 +176,7 @@ def rating_latest_upsert(spark: SparkSession, data_dir: str, path: str | None =
     slice_of = F.pmod(F.xxhash64(*RATING_COLUMNS), F.lit(batches))
     for b in range(batches):
         merge_ratings(table, rows.where(slice_of == b), f"{base}/quarantine/batch={b}")
-    table.merge(rows.where((slice_of == 0) & F.col("rating").between(1, 5)))
+    merge_ratings(table, rows.where(slice_of == 0), f"{base}/quarantine/batch=0")
     return table.current()
 
 

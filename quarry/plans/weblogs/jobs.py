@@ -64,13 +64,20 @@ def write_parsed(lines: DataFrame, path: str) -> tuple[str, str]:
 
 
 def read_written_records(spark: SparkSession, records_path: str) -> DataFrame:
-    return spark.read.schema(_record_schema()).parquet(records_path).select(*RECORD_COLUMNS)
+    return _read_part(spark, records_path, _record_schema()).select(*RECORD_COLUMNS)
+
+
+def _read_part(spark: SparkSession, part_path: str, schema: str) -> DataFrame:
+    """One part of a dataset written by ``write_parsed``; a part that got no
+    rows has no folder and reads as empty."""
+    base, _, part = part_path.rpartition("/part=")
+    return spark.read.schema(f"{schema}, part string").parquet(base).where(F.col("part") == part)
 
 
 def read_written_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantine written by ``write_parsed``: (log_file, line_no, line, reason)."""
-    return (spark.read.schema(_record_schema() + ", line string, reason string")
-            .parquet(quarantine_path).select("log_file", "line_no", "line", "reason"))
+    return (_read_part(spark, quarantine_path, _record_schema() + ", line string, reason string")
+            .select("log_file", "line_no", "line", "reason"))
 
 
 def _record_schema() -> str:
@@ -125,8 +132,11 @@ def traffic_report(records: DataFrame, top_codes: int = 2, min_hits: int = 3) ->
 
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte statistics, the two most frequent response codes and the IPs
-    with more than three valid lines, in long form."""
-    return traffic_report(valid_records(access_lines(spark, data_dir)))
+    with more than three valid lines, in long form.  Invalid lines are set
+    aside with their file and line number in the quarantine beside the
+    parsed records, from which the report is made."""
+    records, _ = write_parsed(access_lines(spark, data_dir), fresh_dir(spark, "tables", "access_report"))
+    return traffic_report(read_written_records(spark, records))
 
 
 def salted_key_totals(spark: SparkSession, data_dir: str, salts: int = 10) -> DataFrame:

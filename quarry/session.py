@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster job needs a shared folder")
         root = tempfile.mkdtemp(prefix="quarry-")

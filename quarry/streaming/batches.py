@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.relational import latest_per_key
-
-# New files taken per micro-batch, so a backlog is worked off in bounded steps.
-MAX_FILES_PER_TRIGGER = 1000
+from quarry.session import table_path
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: str, file_glob: str | None = None,
@@ -27,6 +25,19 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, file_glob: st
     return reader.parquet(source_dir)
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """A stored table of a data folder as a stream, whether it is one file or a
+    folder of files.
+
+    All files arrive in the first micro-batch.  Stored files are in no order
+    of time, so a watermark moved on by the first of them would make the job
+    drop the lines of later ones.
+    """
+    path = table_path(data_dir, name)
+    # A glob is listed for files and folders alike; a plain path must be a folder.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def batch_writer(table_path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch (after

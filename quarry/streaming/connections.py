@@ -10,7 +10,7 @@ from quarry.plans.connections.jobs import (
     ANOMALY_K, ANOMALY_TOL, ANOMALY_TOP, conn_lines, valid_connections)
 from quarry.session import fresh_dir
 from quarry.streaming.batches import (
-    MAX_FILES_PER_TRIGGER, batch_writer, read_batches, read_stream, run)
+    batch_writer, read_batches, replay_table, run)
 
 LINE_SCHEMA = "capture_file string, line_no bigint, line string"
 FLAGGED_SCHEMA = "capture_file string, line_no bigint, line string, distance double"
@@ -41,7 +41,6 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str, k: int = ANOMALY_
     base = fresh_dir(spark, "streams", "anomaly_scoring")
     detector = AnomalyDetector.fit(valid_connections(conn_lines(spark, data_dir)), k, tol, top)
     detector.save(spark, f"{base}/detector")
-    stream = read_stream(spark, data_dir, LINE_SCHEMA, file_glob="conn_lines.parquet",
-                       max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    stream = replay_table(spark, data_dir, "conn_lines", LINE_SCHEMA)
     start_anomaly_scoring(stream, f"{base}/detector", f"{base}/table", f"{base}/checkpoint")
     return read_flagged(spark, f"{base}/table")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.ratings.jobs import RATING_COLUMNS, RATING_SCHEMA, rating_table
 from quarry.session import fresh_dir
-from quarry.streaming.batches import MAX_FILES_PER_TRIGGER, read_stream, run
+from quarry.streaming.batches import replay_table, run
 
 
 def start_rating_upsert(ratings: DataFrame, table_path: str, checkpoint: str,
@@ -29,7 +29,6 @@ def start_rating_upsert(ratings: DataFrame, table_path: str, checkpoint: str,
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ratings feed into the current-rating table and return it."""
     base = fresh_dir(spark, "streams", "rating_upsert")
-    stream = read_stream(spark, data_dir, RATING_SCHEMA, file_glob="user_ratings.parquet",
-                       max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    stream = replay_table(spark, data_dir, "user_ratings", RATING_SCHEMA)
     start_rating_upsert(stream, f"{base}/table", f"{base}/checkpoint")
     return rating_table(spark, f"{base}/table").current()

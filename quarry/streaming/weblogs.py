@@ -11,7 +11,7 @@ from quarry.plans.weblogs.jobs import (
     RECORD_COLUMNS, parsed_lines, valid_records)
 from quarry.session import fresh_dir
 from quarry.streaming.batches import (
-    MAX_FILES_PER_TRIGGER, batch_writer, instant_to_utc_ntz, latest_batch_rows, read_batches, read_stream, run)
+    batch_writer, instant_to_utc_ntz, latest_batch_rows, read_batches, replay_table, run)
 
 LINE_SCHEMA = "log_file string, line_no bigint, line string"
 LATE_LINES = "36 hours"
@@ -106,8 +106,7 @@ def read_hourly_traffic(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --------------------------------------------------- jobs over a data folder
 def _access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, LINE_SCHEMA, file_glob="access_lines.parquet",
-                       max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    return replay_table(spark, data_dir, "access_lines", LINE_SCHEMA)
 
 
 def access_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
