@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import open_input, open_output, stored
-from quarry.llm.words import row_slices, text_bytes
+from quarry.llm.words import LOWER, row_slices, text_bytes
 from quarry.session import fresh_dir
 
 MAGIC = b"DACTOK01"
 RANK_BYTES = 64          # bitmap bytes per entry of the rank directory
 BATCH_BYTES = 2 << 20    # text encoded, and written as one block, at a time
-CACHED_WORDS = 400_000   # words whose ids a Python worker remembers
+CACHED_WORDS = 800_000   # words whose ids a Python worker remembers
 
 
 class DirectCodes:
@@ -172,11 +173,33 @@ class TokenReader:
             first += rows
 
 
+_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+# ASCII marks that never belong to one token with a letter; an apostrophe does
+# ("don't"), and < | > delimit the names of special tokens.
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"))
+
+
+def _pieces(text: np.ndarray) -> list[bytes]:
+    """Split UTF-8 bytes at white space and between ASCII letters and marks,
+    with capitals in lower case, so that few different pieces occur.
+
+    Letters before a non-ASCII character are left alone: it may be an accent
+    that composes with them.
+    """
+    letter, mark = _LETTERS[text], _MARKS[text]
+    cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    if b"<|" not in text.tobytes():
+        plain = np.append(text[1:] < 128, True)
+        text = np.where(plain, LOWER[text], text)
+    return np.insert(text, cuts, ord(" ")).tobytes().split()
+
+
 class _Encoder:
     """Encodes texts word by word, remembering each word's ids.
 
-    For tokenizers that drop white space and never join tokens over it: the
-    ids of a text are then those of its words, one after the other.
+    For tokenizers that ignore case, drop white space and never join tokens
+    over it, nor letters with other marks: the ids of a text are then those of
+    its pieces, one after the other.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -186,38 +209,51 @@ class _Encoder:
         self.reset()
 
     def reset(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes = _Codes({b"": 0})
         self.ids = np.array([self.end_id], np.uint32)
         self.first, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def learn(self, words: set[bytes]) -> None:
-        words = list(words)
+    def learn(self, words: list[bytes]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(
             [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
         count = np.fromiter(map(len, found), np.int64, len(found))
-        self.codes.update(zip(words, range(len(self.count), len(self.count) + len(words))))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, count.sum())])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and their numbers."""
         if len(self.codes) > CACHED_WORDS:
             self.reset()
-        words = [text.split() for text in texts]
-        new = set().union(*words) - self.codes.keys()
-        if new:
-            self.learn(new)
-        place = self.codes.__getitem__
-        coded = [code for own in words for code in (*map(place, own), 0)]
-        coded = np.array(coded, np.int64)
+        place, coded = self.codes.__getitem__, []
+        for text in texts:
+            own = _pieces(text)
+            own.append(b"")  # stands for the end id
+            coded.append(np.fromiter(map(place, own), np.int64, len(own)))
+        if self.codes.new:
+            self.learn(self.codes.new)
+            self.codes.new = []
+        last = np.cumsum([len(own) for own in coded]) - 1
+        coded = np.concatenate(coded)
         count = self.count[coded]
         ends = np.cumsum(count)
         tokens = self.ids[np.repeat(self.first[coded] - (ends - count), count) + np.arange(ends[-1])]
-        last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         return tokens, np.diff(ends[last], prepend=0)
 
 
+class _Codes(dict):
+    """Numbers words as they are first looked up and lists the new ones."""
+
+    def __init__(self, known: dict[bytes, int]):
+        super().__init__(known)
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = code = len(self)
+        return code
+
+
 _encoders: dict[tuple[str, int], _Encoder] = {}
 
 
@@ -249,7 +285,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int) -> Data
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             for first, last in row_slices(bounds, BATCH_BYTES):
-                texts = [data[a:b].tobytes() for a, b in zip(bounds[first:last], bounds[first + 1:last + 1])]
+                texts = [data[a:b] for a, b in zip(bounds[first:last], bounds[first + 1:last + 1])]
                 ids, sizes = encoder.encode(texts)
                 writer = writer or TokenWriter(path)
                 writer.write(batch.column(0)[first:last].to_pylist(), sizes, ids)

@@ -4,6 +4,8 @@ ODD_TEXTS = [
     None, "", " \t\n", "a", "A a", "one two three", "one two three", "!!! ???", "12 34",
     "déjà vu à Ñandú", "x" * 5000, "word " * 3000, "İstanbul Straße ΣΑΣ", "日本語 テキスト です",
     "tab\tand\x0bvertical\x1cseparator space", "end", "null\x00byte",
+    "Don't STOP!!! it'S a_b <|endoftext|> x<|ENDOFTEXT|> J\u030cH\u0331 =\u0338 Ae\u0301,b —,x",
+    "J\u030cH\u0331T\u0308, I\u0307 x=\u0338y (A.B.C.) 3,5% e-mail@host—",
 ]
 
 
