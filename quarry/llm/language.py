@@ -110,17 +110,21 @@ def fit(labelled: DataFrame, max_rows: int = 2000, landmarks: int = 200,
         return None
     names = np.array(found.column("lang").to_pylist())
     grams = np.frombuffer(b"".join(found.column("grams").to_pylist()), np.uint8).reshape(len(names), -1)
-    grams = np.unpackbits(grams, axis=1)
     languages = sorted(set(names))
     chosen = np.random.default_rng(5).permutation(len(names))[:landmarks]
-    places = np.flatnonzero(grams[chosen].any(axis=0))
-    units = grams[:, places].astype(np.float32) / np.sqrt(grams.sum(axis=1, dtype=np.int64))[:, None]
-    marks = units[chosen]
+    places = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(grams[chosen], axis=0)))
+
+    def units(rows: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(rows, axis=1)
+        return bits[:, places].astype(np.float32) / np.sqrt(bits.sum(axis=1, dtype=np.int64))[:, None].astype(np.float32)
+
+    marks = units(grams[chosen])
     # Nyström map: K_mm^(-1/2) turns landmark similarities into coordinates.
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    points = (units @ marks.T) @ whiten
+    points = np.concatenate([units(grams[first:first + 100]) @ marks.T
+                             for first in range(0, len(grams), 100)]) @ whiten
     target = (names[:, None] == np.array(languages)).astype(float)
     gram = points.T @ points + ridge * len(names) * np.eye(points.shape[1])
     weights = whiten @ np.linalg.solve(gram, points.T @ target)

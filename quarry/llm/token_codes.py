@@ -31,7 +31,7 @@ from quarry.session import fresh_dir
 MAGIC = b"DACTOK01"
 RANK_BYTES = 64          # bitmap bytes per entry of the rank directory
 BATCH_BYTES = 2 << 20    # text encoded, and written as one block, at a time
-CACHED_WORDS = 800_000   # words whose ids a Python worker remembers
+CACHED_WORDS = 600_000   # words whose ids a Python worker remembers
 
 
 class DirectCodes:
@@ -205,6 +205,9 @@ class _Encoder:
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        # Small ASCII letters need no normalising or splitting before the model.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = self.plain.pre_tokenizer = None
         self.end_id = end_id
         self.reset()
 
@@ -214,8 +217,13 @@ class _Encoder:
         self.first, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        simple = [w.isalpha() and w.islower() for w in words]  # of bytes: ASCII only
+        found = [None] * len(words)
+        for tokenizer, kind in ((self.plain, True), (self.tokenizer, False)):
+            own = [i for i, s in enumerate(simple) if s is kind]
+            texts = [words[i].decode("utf-8", "replace") for i in own]
+            for i, encoded in zip(own, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found[i] = encoded.ids
         count = np.fromiter(map(len, found), np.int64, len(found))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
