@@ -31,7 +31,7 @@ from quarry.session import fresh_dir
 MAGIC = b"DACTOK01"
 RANK_BYTES = 64          # bitmap bytes per entry of the rank directory
 BATCH_BYTES = 2 << 20    # text encoded, and written as one block, at a time
-CACHED_WORDS = 600_000   # words whose ids a Python worker remembers
+CACHED_WORDS = 300_000   # words whose ids a Python worker remembers
 
 
 class DirectCodes:

@@ -38,6 +38,7 @@ WORD_BYTES[128:] = True
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column and the ``n + 1`` row boundaries in
     them; a null text is empty."""
+    pa.default_memory_pool().release_unused()  # of batches already worked off
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     if column.null_count:
