@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import bound_batches
 from quarry.llm.words import LOWER, text_bytes
 from quarry.operators.joins import lookup_join
 
@@ -92,6 +93,7 @@ def fit(labelled: DataFrame, max_rows: int = 2000, landmarks: int = 200,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())],
                                              names=["lang", "grams"])
 
+    bound_batches(labelled.sparkSession)
     # The ids are drawn without reading texts.  A hash thins frequent languages
     # out first, so that no task ranks more than about twice the sample.
     keyed = labelled.where("lang is not null and doc_id is not null").select(

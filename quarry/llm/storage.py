@@ -5,15 +5,25 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import fresh_dir
 
+ARROW_BYTES = 4 << 20   # rows handed to a Python worker at a time, one at least
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand texts and index segments to Python in batches of
+    ``ARROW_BYTES``.  Spark's default of 64 MB is held several times over by
+    the executor and its workers, which long rows then fill."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back: the
     rows are computed once and survive the loss of any executor."""
     spark = df.sparkSession
+    bound_batches(spark)
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
