@@ -6,6 +6,7 @@ whole Arrow batches with numpy, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,19 @@ WORD_BYTES[ord("a"):ord("z") + 1] = True
 WORD_BYTES[128:] = True
 
 
+def release_memory() -> None:
+    """Return the memory of finished batches to the system.  Python workers
+    live on between tasks and would keep it beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column and the ``n + 1`` row boundaries in
     them; a null text is empty."""
-    pa.default_memory_pool().release_unused()  # of batches already worked off
+    release_memory()
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     if column.null_count:
