@@ -57,13 +57,11 @@ class AnomalyDetector:
                 raw.select(*keys, scaler.apply("_raw").alias("features")))
             model = clustering.fit_kmeans(vectors, "features", k, tol, max_iter, seed)
             scored = clustering.score_with_model(model, vectors, "features")
-            threshold = clustering.top_distance_threshold(scored, top)
-            flagged = None
-            if keys and threshold is not None:
-                # Strictly beyond the top-th largest distance: fewer than
-                # ``top`` rows, so collecting them is bounded.
-                flagged = (scored.where(F.col("distance") > F.lit(threshold))
-                           .select(*keys, "distance").collect())
+            # The ``top`` farthest rows hold the threshold and all beyond it.
+            farthest = (scored.select(*keys, "distance").orderBy(F.desc("distance"))
+                        .limit(top).collect())
+            threshold = min((r.distance for r in farthest), default=None)
+            flagged = [r for r in farthest if r.distance > threshold]
         finally:
             kept.unpersist()
             if vectors is not None:

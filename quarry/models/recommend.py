@@ -12,14 +12,15 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import global_positions, top_n_per_group
+from quarry.operators.ranking import global_positions, top_n, top_n_per_group
 from quarry.operators.relational import latest_per_key
 
 ALS_RANK, ALS_ITERATIONS, ALS_REGULARIZATION = 50, 10, 0.01
 INT32_MAX = 2**31 - 1
+INDEX_SCHEMA = "id bigint, idx int"
 
 
 def counted_ratings(ratings: DataFrame) -> DataFrame:
@@ -68,11 +69,21 @@ class RatingModel:
                        column)
 
     def save(self, path: str) -> None:
-        """Save the factors, and the id maps when ids were re-indexed."""
+        """Save the factors and the id maps, which are empty unless ids were
+        re-indexed."""
         self.als.write().overwrite().save(f"{path}/als")
+        none = self.als.userFactors.sparkSession.createDataFrame([], INDEX_SCHEMA)
         for name, index in (("users", self.users), ("items", self.items)):
-            if index is not None:
-                index.write.mode("overwrite").parquet(f"{path}/{name}")
+            (none if index is None else index).write.mode("overwrite").parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        """The model that ``save`` wrote to ``path``."""
+        users, items = (spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/{name}")
+                        for name in ("users", "items"))
+        if users.isEmpty():
+            users = items = None
+        return cls(ALSModel.load(f"{path}/als"), users, items)
 
     @property
     def itemFactors(self) -> DataFrame:
@@ -116,14 +127,20 @@ def predict_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
                          .alias("prediction"))
 
 
-def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
-    """Every user's ``k`` highest-predicted items: (user_id, rank, item_id,
-    prediction), ties to the smaller item id.
+def recommend_top_k(model: RatingModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """The ``k`` highest-predicted items of every user, or only of ``users``
+    (``user_id``): (user_id, rank, item_id, prediction), ties to the smaller
+    item id.
 
     Each user's list arrives as one array; it is re-ordered in place (by
     prediction descending, then item) and numbered, so no shuffle is added.
     """
-    recs = model.als.recommendForAllUsers(k)
+    if users is None:
+        recs = model.als.recommendForAllUsers(k)
+    else:
+        chosen = model.to_index(users.where(F.col("user_id").between(0, INT32_MAX))
+                                if model.users is None else users, "user_id", "user")
+        recs = model.als.recommendForUserSubset(chosen.where("user is not null"), k)
     ordered = F.sort_array(F.transform("recommendations", lambda r: F.struct(
         (-r["rating"].cast("double")).alias("neg"), r["item"].alias("item"))))
     flat = recs.select("user", F.posexplode(ordered).alias("pos", "r")).select(
@@ -188,6 +205,23 @@ def similar_by_cosine(factors: DataFrame, k: int = 10, block_rows: int = 4096) -
     return top_n_per_group(partial, ["item_id"], [F.desc("cosine"), F.asc("similar_id")], k)
 
 
+def similar_to_item(factors: DataFrame, item: int, k: int = 10) -> DataFrame:
+    """The ``k`` items most similar to one item: (rank, similar_id, cosine).
+    The item's vector is broadcast and compared with each other one."""
+    vecs = factors.select("item_id", F.col("features").cast("array<double>").alias("features"))
+
+    def dot(a: str, b: str):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+    own = vecs.where(F.col("item_id") == item).select(F.col("features").alias("own"))
+    norms = F.sqrt(dot("features", "features")) * F.sqrt(dot("own", "own"))
+    scored = (vecs.where(F.col("item_id") != item).join(F.broadcast(own))
+              .select(F.col("item_id").alias("similar_id"),
+                      F.when(norms > 0, dot("features", "own") / norms).alias("cosine"))
+              .where("cosine is not null"))
+    return top_n(scored, [F.desc("cosine"), F.asc("similar_id")], k)
+
+
 def average_precision_at_k(predicted: DataFrame, actual: DataFrame, users: DataFrame,
                            k: int = 10) -> DataFrame:
     """AP@k per user.

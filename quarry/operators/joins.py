@@ -68,6 +68,7 @@ def strict_lookup_join(large: DataFrame, small: DataFrame, keys: Sequence[str],
 
 
 def missing_keys_report(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Keys of ``large`` absent from ``small``, with how many rows carry each."""
-    return (large.join(small.select(key), key, "left_anti")
-            .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
+    """Keys of ``large`` absent from ``small``, with how many rows carry each.
+    Rows are counted first, so a frequent key joins as one row."""
+    return (large.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            .join(small.select(key), key, "left_anti"))

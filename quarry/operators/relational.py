@@ -30,10 +30,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Keep, per key, the row that is greatest by ``order`` and then by the
     remaining columns, so the survivor is always the same row.
 
-    Written as ``max(struct(order..., rest...))`` per key: a hash aggregate
-    with map-side partial aggregation, so a key holding a third of all rows
-    is reduced inside every map task before the shuffle and no group is ever
-    sorted or collected whole.  Nulls in ``order`` rank lowest.
+    Written as ``max(struct(order..., rest...))`` per key.  Spark sorts each
+    map task's rows by key for it and reduces them before the shuffle, so a
+    key holding a third of all rows arrives as one row per map task.  Nulls in ``order`` rank lowest.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c not in keys]

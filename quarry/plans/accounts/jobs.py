@@ -7,7 +7,7 @@ is settled by the other columns so the survivor is always the same row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.merge import LatestWinsTable
@@ -45,6 +45,16 @@ def account_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_accounts(accounts(spark, data_dir))
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account with the period in which it held; the
+    latest one is open (``valid_to`` null)."""
+    versions = latest_per_key(accounts(spark, data_dir), ["acct_id", "updated_at"],
+                              ["sales", "discount", "state", "name"])
+    later = F.lead("updated_at").over(Window.partitionBy("acct_id").orderBy("updated_at"))
+    return versions.select("acct_id", "name", "sales", "discount", "state",
+                           F.col("updated_at").alias("valid_from"), later.alias("valid_to"))
+
+
 def account_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts without the money columns, every row kept."""
     return drop_columns(accounts(spark, data_dir), "sales", "discount")

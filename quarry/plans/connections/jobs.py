@@ -191,12 +191,7 @@ def cluster_entropy_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_threshold_scoring(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Records farther from their per-label centre than the ``top``-th
     largest distance."""
-    keys = ["capture_file", "line_no"]
-    flagged = clustering.beyond_threshold(label_centre_scores(spark, data_dir), keys, top)
-    # At most ``top - 1`` rows: their raw lines come back by a broadcast join.
-    lines = conn_lines(spark, data_dir)
-    return (lines.join(F.broadcast(flagged), keys)
-            .select("capture_file", "line_no", "line", "distance"))
+    return clustering.beyond_threshold(label_centre_scores(spark, data_dir), LINE_COLUMNS, top)
 
 
 # ------------------------------------------------------- k-means detector

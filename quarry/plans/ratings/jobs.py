@@ -60,6 +60,13 @@ def broadcast_title_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined
 
 
+def ratings_without_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated items missing from the catalogue, with all their rating rows
+    counted: what the title joins leave out."""
+    missing = missing_keys_report(user_ratings(spark, data_dir), titles(spark, data_dir), "item_id")
+    return missing.withColumnRenamed("rows", "row_count")
+
+
 def ratings_of_user(spark: SparkSession, data_dir: str, user: int = 17) -> DataFrame:
     """All rows of one user, unchanged (filter pushed to the scan)."""
     return lookup_by_key(user_ratings(spark, data_dir), "user_id", user)
@@ -230,6 +237,30 @@ def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.predict_pairs(model, pairs)
 
 
+def rating_model_holdout_error(spark: SparkSession, data_dir: str,
+                               cut: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Error of the rating model on the ratings before ``cut``, which it is
+    trained on, and on the later ones.  The model is saved and the stored copy
+    does the scoring.  Pairs whose user or item it has not seen get no score."""
+    before = F.col("rated_at") < F.lit(cut).cast("timestamp_ntz")
+    rated = counted(spark, data_dir).withColumn(
+        "split", F.when(before, "train").otherwise("test")).checkpoint()
+    train = rated.where("split = 'train'")
+    scored = rated.withColumn("prediction", F.lit(None).cast("double"))
+    if not train.isEmpty():
+        path = fresh_dir(spark, "models", "ratings_holdout")
+        recommend.fit_factors(train).save(path)
+        model = recommend.RatingModel.load(spark, path)
+        scored = rated.join(recommend.predict_pairs(model, rated), ["user_id", "item_id"], "left")
+    errors = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count("prediction").alias("scored"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"))
+    both = spark.createDataFrame([("train",), ("test",)], "split string")
+    return both.join(errors, "split", "left").select(
+        "split", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"), "rmse")
+
+
 def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` highest-predicted items with titles."""
     recs = recommend.recommend_top_k(fitted_model(spark, data_dir), k)
@@ -280,11 +311,10 @@ def recommendation_report(spark: SparkSession, data_dir: str, user: int = 17,
         F.col("prediction").alias("value"))
     hist = history.select(F.lit("history").alias("section"), "rank", "item_id",
                           F.col("rating").cast("double").alias("value"))
-    recs = (recommend.recommend_top_k(model, k).where(F.col("user_id") == user)
+    recs = (recommend.recommend_top_k(model, k, pair.select("user_id"))
             .select(F.lit("recommendation").alias("section"), "rank", "item_id",
                     F.col("prediction").alias("value")))
-    sims = (recommend.similar_by_cosine(recommend.item_factors(model), k)
-            .where(F.col("item_id") == item)
+    sims = (recommend.similar_to_item(recommend.item_factors(model), item, k)
             .select(F.lit("similar").alias("section"), "rank",
                     F.col("similar_id").alias("item_id"), F.col("cosine").alias("value")))
     report = pred.unionByName(hist).unionByName(recs).unionByName(sims)

@@ -10,13 +10,14 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.records import (
     ACCESS_RECORD_FIELDS, access_is_valid, access_reason, access_records, parse_access_lines)
 from quarry.functions.text import date_time_ntz
 from quarry.operators.aggregates import salted_sum
+from quarry.operators.joins import lookup_join
 from quarry.operators.ranking import global_positions, top_n
 from quarry.operators.relational import project_columns
 from quarry.session import fresh_dir, shared_dir
@@ -227,6 +228,47 @@ def ip_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                        share.alias("error_share"))
 
 
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each IP: runs of requests at most 30 minutes apart.
+
+    Requests of one half hour always belong together.  They are summed first,
+    so the busiest crawler brings 48 rows a day to the ordered step.
+    """
+    at = F.col("at")
+    halves = (valid_records(access_lines(spark, data_dir))
+              .select("ip", "bytes", date_time_ntz("date_time").alias("at"),
+                      F.substring("date_time", 1, 13).alias("hour"),
+                      (F.substring("date_time", 15, 2) >= "30").alias("late"))
+              .groupBy("ip", "hour", "late")
+              .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("at").alias("hits"),
+                   F.sum(F.when(at.isNotNull(), F.col("bytes"))).alias("bytes"))
+              .where("hits > 0"))
+    order = Window.partitionBy("ip").orderBy("first")
+    begins = F.expr("first > before + interval 30 minutes").cast("int")
+    return (halves.withColumn("before", F.lag("last").over(order))
+            .withColumn("visit", F.sum(F.coalesce(begins, F.lit(0))).over(order))
+            .groupBy("ip", "visit")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum("hits").alias("hits"), F.sum("bytes").alias("total_bytes"))
+            .drop("visit"))
+
+
+def anonymous_request_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its user; anonymous ones get the user last seen at
+    their IP.  IPs are reduced to one user each before the join, so no request
+    is multiplied."""
+    records = valid_records(access_lines(spark, data_dir)).select(
+        "log_file", "line_no", "ip", "date_time", "user_id")
+    last = (records.where("user_id <> '-'").groupBy("ip")
+            .agg(F.max(F.struct("date_time", "user_id")).alias("seen"))
+            .select("ip", F.col("seen.user_id").alias("last_user")).checkpoint())
+    anonymous = F.col("user_id") == "-"
+    return lookup_join(records, last, ["ip"], "left").select(
+        "log_file", "line_no", "ip",
+        F.when(anonymous, F.col("last_user")).otherwise(F.col("user_id")).alias("user_id"),
+        (anonymous & F.col("last_user").isNotNull()).alias("attributed"))
+
+
 def ip_totals_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte totals per IP numbered 1..n by descending total, ties to the
     smaller IP; numbered without gathering the IPs in one partition."""

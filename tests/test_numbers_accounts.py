@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 NUMBERS = ["top_five_values", "merged_file_ranking", "value_extremes", "descending_pair_sort",
            "value_line_parse", "value_scaled_by_ten"]
 ACCOUNTS = ["max_discount_by_state", "account_dedup_by_id", "account_latest_merge",
-            "account_drop_columns", "account_distinct_rows", "state_sales_totals"]
+            "account_drop_columns", "account_distinct_rows", "state_sales_totals", "account_history"]
 
 
 @pytest.mark.parametrize("name", NUMBERS)

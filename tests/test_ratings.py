@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 EXACT = ["broadcast_title_join", "ratings_of_user", "items_by_user", "top_rated_per_user",
          "item_rating_summary", "user_activity_summary", "rating_histogram", "genre_popularity",
          "rating_quality_report", "rating_latest_upsert", "title_tokens_joined",
-         "popularity_average_precision", "title_token_rows"]
+         "popularity_average_precision", "title_token_rows", "ratings_without_title"]
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -110,3 +110,30 @@ def test_ids_beyond_32_bits_are_reindexed(spark):
     recs = recommend.recommend_top_k(model, 3).collect()
     assert {r.user_id for r in recs} == {r[0] for r in rows}
     assert all(r.item_id >= big * 2 for r in recs)
+
+
+def test_holdout_error_laws(spark, sf001):
+    train, test = sorted(ratings.rating_model_holdout_error(spark, sf001).collect(),
+                         key=lambda r: r.split, reverse=True)
+    assert train.split == "train" and train.scored == train.pairs > 0 and train.rmse < 1.0
+    assert test.scored <= test.pairs
+    assert train.pairs + test.pairs == ratings.counted(spark, sf001).count()
+    early = ratings.rating_model_holdout_error(spark, sf001, cut="1970-01-01 00:00:00").collect()
+    assert {(r.split, r.scored, r.rmse) for r in early} == {("train", 0, None), ("test", 0, None)}
+
+
+def test_report_equals_the_lists_of_all_users_and_items(spark, sf001, scratch_dir):
+    model = ratings.fitted_model(spark, sf001)
+    model.save(scratch_dir + "/model")
+    again = recommend.RatingModel.load(spark, scratch_dir + "/model")
+    user = spark.createDataFrame([(17,)], "user_id long")
+    own = {(r.rank, r.item_id) for r in recommend.recommend_top_k(again, 5, user).collect()}
+    every = recommend.recommend_top_k(model, 5).where("user_id = 17").collect()
+    assert own == {(r.rank, r.item_id) for r in every} and own
+    factors = recommend.item_factors(model)
+    item = every[0].item_id
+    near = recommend.similar_to_item(factors, item, 5).collect()
+    full = recommend.similar_by_cosine(factors, 5).where(F.col("item_id") == item).collect()
+    assert {(r.rank, r.similar_id) for r in near} == {(r.rank, r.similar_id) for r in full}
+    sections = {r.section for r in ratings.recommendation_report(spark, sf001).collect()}
+    assert sections == {"prediction", "history", "recommendation", "similar"}

@@ -7,7 +7,8 @@ from tests.oracle import assert_same
 PKG = "quarry.plans.weblogs"
 EXACT = ["access_log_report", "access_log_quarantine", "salted_key_totals",
          "distinct_log_records", "first_log_lines", "ip_url_projection", "url_path_segments",
-         "daily_traffic_by_code", "top_urls_by_hits", "ip_error_profile", "ip_totals_sorted"]
+         "daily_traffic_by_code", "top_urls_by_hits", "ip_error_profile", "ip_totals_sorted",
+         "client_sessions", "anonymous_request_attribution"]
 
 
 @pytest.mark.parametrize("name", EXACT)
