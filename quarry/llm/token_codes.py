@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -265,6 +265,17 @@ class _Codes(dict):
 _encoders: dict[tuple[str, int], _Encoder] = {}
 
 
+def _worker_encoder(name: str, end_id: int, definition: Broadcast) -> _Encoder:
+    """The encoder that this Python worker keeps, with its words, from task to
+    task.  Tasks must reach ``_encoders`` through this function: a nested
+    function takes copies of the globals it names along."""
+    if (name, end_id) not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _encoders.clear()
+        _encoders[name, end_id] = _Encoder(definition.value, end_id)
+    return _encoders[name, end_id]
+
+
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every text, append ``end_id`` and write token files in ascending
     ``doc_id`` order (null first).  Returns the files: ``path``,
@@ -282,11 +293,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int) -> Data
     name = f"{os.path.basename(tokenizer_file)}-{uuid.uuid4().hex}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if (name, end_id) not in _encoders:
-            _encoders.clear()
-            _encoders[name, end_id] = _Encoder(definition.value, end_id)
-        encoder = _encoders[name, end_id]
+        encoder = _worker_encoder(name, end_id, definition)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.dac"
         writer, documents, tokens = None, 0, 0
