@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import table_path
+from quarry.operators.joins import lookup_join
+from quarry.session import checkpoint_root, table_path
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -38,19 +39,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def scan_text(spark: SparkSession, paths: str | Sequence[str], file_col: str = "file",
               line_no_col: str = "line_no") -> DataFrame:
     """Read text files (a path, folder or glob; local or distributed) as
-    ``(file, line_no, line)``.
+    ``(file, line_no, line)``, with the partition columns of a folder in front.
 
-    Each file is read whole by one task (``wholetext`` would hold it in
-    memory, so files are split by line and numbered with a window over the
-    file's own rows, ordered by byte offset).
+    A line ends at a line feed, a carriage return, or both together.  Files
+    are read in splits by many tasks: a line's number is its place in its
+    split plus the lines of the file's earlier splits, so no task ever holds
+    or sorts a whole file.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.input_file_name().alias(file_col), F.col("value").alias("line"),
-                   F.monotonically_increasing_id().alias("_order")))
-    w = Window.partitionBy(file_col).orderBy("_order")
-    return raw.select(file_col, F.row_number().over(w).cast("long").alias(line_no_col),
-                      F.regexp_replace("line", "\r\\z", "").alias("line"))
+    raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    folders = [c for c in raw.columns if c != "value"]
+    raw = raw.select(*folders, F.col("_metadata.file_path").alias(file_col),
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_root(spark)
+    splits = (raw.groupBy(file_col, "_split").agg(F.min("_id").alias("_first"), F.count("_id").alias("_n"))
+              .select(file_col, "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first"))
+                      .alias("_shift")).checkpoint())
+    return (lookup_join(raw, splits, [file_col, "_split"], "inner")
+            .select(*folders, file_col, (F.col("_id") + F.col("_shift")).alias(line_no_col), "line"))
 
 
 def scan_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],

@@ -15,6 +15,25 @@ def test_scan_text_numbers_lines_per_file(spark, tmp_path):
                    ("a.txt", 4, "5,6"), ("b.txt", 1, "x"), ("b.txt", 2, "y")]
 
 
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+    lines = [f"{i} " + "x" * (i % 50) for i in range(3000)]
+    ends = ["\n", "\r\n", "\r"]
+    text = "".join(line + ends[i % 3] for i, line in enumerate(lines))
+    (tmp_path / "long.txt").write_bytes(text.encode())
+    (tmp_path / "short.txt").write_bytes(b"one\ntwo")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = scan_text(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 5
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    long = sorted((r.line_no, r.line) for r in rows if r.file.endswith("long.txt"))
+    assert long == list(enumerate(lines, 1))
+    assert sorted((r.line_no, r.line) for r in rows if r.file.endswith("short.txt")) == [(1, "one"), (2, "two")]
+
+
 def test_scan_delimited_keeps_strings(spark, tmp_path):
     (tmp_path / "t.tsv").write_text("1\t007\tx y\n2\t\tz\n")
     rows = scan_delimited(spark, str(tmp_path / "t.tsv"), ["a", "b", "c"]).collect()
