@@ -2,17 +2,18 @@
 
 Two bigram models, one of toxic and one of ordinary documents, each give a
 text a log-likelihood.  Their difference per word, turned into a probability
-by a logistic curve, is the score.  Rare word pairs fall back to the models of
-single words, and rare words to counts that both classes share, where the
-difference is zero: a word that was hardly ever seen says nothing.
+by a logistic curve, is the score.  What the discounts take from the counts of
+a class goes in equal parts to all that both classes have seen: words, or words
+after the same first word, where each class favours the words it favours
+anyway.  So a word or pair seen once says little.  A pair that neither class
+has seen says what its second word says.
 
 Most words of a toxic text are ordinary, and their small differences add up to
 its topic and language.  The curve therefore also sees how far strongly toxic
-words stand out above ``MARGIN``.
+words and pairs stand out above ``MARGIN``.
 
-Counts come from every labelled document.  Words are counted in a fixed number
-of hashed slots and pairs among the most frequent words, which bounds the model
-whatever the corpus.
+All words and pairs are counted, whatever their number.  Counts and ratios are
+tables keyed by 64-bit hashes, and texts are joined to them.
 """
 
 from __future__ import annotations
@@ -22,114 +23,141 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import logistic
 from quarry.llm.storage import stored
 from quarry.llm.words import hashed_rows
+from quarry.operators.joins import lookup_join
 
-WORD_SLOTS = 1 << 20
-FREQUENT = 1 << 11  # words whose pairs are counted
 BATCH_BYTES = 2 << 20
-MIN_WORD = 5       # occurrences from which the classes' own counts are used
-MIN_PAIR = 20
-MIN_CONTEXT = 500  # occurrences of a context, in each class, from which its pairs are used
-MARGIN = 2.0       # log-likelihood ratio of strongly toxic words
+BROADCAST_LIMIT = 32 << 20
+COMMON = 1 << 18   # most frequent words and pairs, looked up without a join
+MARGIN = 2.0       # log-likelihood ratio of strongly toxic words and pairs
+TURN = 21          # bits by which a pair's first word is rotated in its key
 
 
-def _word_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def _before(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each word, 0 at the start of a text."""
+    before = np.roll(hashes, 1)
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return before
 
 
-def _pairs(word: np.ndarray, bounds: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """For each word, the number of its pair with the word before it, or -1
-    at the start of a text and where one of the two is not frequent."""
-    own = rank[word]
-    pair = np.full(len(own), -1, np.int64)
-    pair[1:] = np.where((own[:-1] >= 0) & (own[1:] >= 0), own[:-1] * FREQUENT + own[1:], -1)
-    pair[bounds[:-1][np.diff(bounds) > 0]] = -1
-    return pair
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ word
 
 
-def _count(labelled: DataFrame, code) -> DataFrame:
-    """Occurrences in toxic and ordinary texts (``text``, ``toxic``) of what
-    ``code(word slots, text boundaries)`` numbers, and a 64-bit sketch of the
-    words before each."""
+def _pair_key() -> Column:
+    """``_pair_keys`` of the columns ``before`` and ``word``."""
+    turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN))
+    return turned.bitwiseXOR(F.col("word"))
+
+
+def count_pairs(labelled: DataFrame) -> DataFrame:
+    """Store how often each word follows each other one (0: the start) in
+    ``toxic`` and in ``ordinary`` texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, last, hashes, bounds in hashed_rows(batch.column(0), 16 * BATCH_BYTES):
-                codes = code(_word_slots(hashes), bounds)
-                order = np.argsort(codes, kind="stable")
-                order = order[np.searchsorted(codes[order], 0):]
-                if not len(order):
+            marks = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            for first, last, word, bounds in hashed_rows(batch.column(0), 16 * BATCH_BYTES):
+                if not len(word):
                     continue
-                marked = np.repeat(toxic[first:last] == 1, np.diff(bounds))[order]
-                before = np.uint64(1) << (np.roll(hashes, 1)[order] >> np.uint64(8)) % np.uint64(64)
-                found, begin = np.unique(codes[order], return_index=True)
-                total = np.diff(begin, append=len(order))
-                bad = np.add.reduceat(marked, begin, dtype=np.int64)
+                before = _before(word, bounds)
+                order = np.argsort(_pair_keys(before, word), kind="stable")
+                before, word = before[order], word[order]
+                toxic = np.repeat(marks[first:last], np.diff(bounds))[order]
+                begin = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(word) != 0)))
+                bad = np.add.reduceat(toxic, begin, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int32)), pa.array(bad), pa.array(total - bad),
-                     pa.array(np.bitwise_or.reduceat(before, begin).view(np.int64))],
-                    names=["code", "toxic", "ordinary", "before"])
+                    [pa.array(before[begin].view(np.int64)), pa.array(word[begin].view(np.int64)),
+                     pa.array(bad), pa.array(np.diff(begin, append=len(order)) - bad)],
+                    names=["before", "word", "toxic", "ordinary"])
 
     counted = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(
-        count, "code int, toxic bigint, ordinary bigint, before bigint")
-    return stored(counted.groupBy("code").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-        F.bit_or("before").alias("before")), "word-counts")
-
-
-def _dense(counts: pa.Table, column: str, size: int) -> np.ndarray:
-    out = np.zeros(size, counts.column(column).to_numpy().dtype)
-    out[counts.column("code").to_numpy()] = counts.column(column).to_numpy()
-    return out
+        count, "before bigint, word bigint, toxic bigint, ordinary bigint")
+    return stored(counted.groupBy("before", "word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "pair-counts")
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """Kneser-Ney discounts of toxic and ordinary counts, from the numbers of
+    things seen once and twice."""
+    found = counts.agg(*[F.count_if(F.col(name) == n) for name in ("toxic", "ordinary") for n in (1, 2)]).first()
+    return [once / (once + 2 * twice) if once else 0.5 for once, twice in zip(found[::2], found[1::2])]
+
+
+def _word_ratios(pairs: DataFrame) -> DataFrame | None:
+    """``ratio`` (log-likelihood, toxic over ordinary) of every word.  None if
+    a class has no words."""
+    words = stored(pairs.groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-counts")
+    toxic, ordinary, distinct, *kinds = words.agg(
+        F.sum("toxic"), F.sum("ordinary"), F.count(F.lit(1)),
+        F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0)).first()
+    if not toxic or not ordinary:
+        return None
+    chance = [(F.greatest(F.col(name) - cut, F.lit(0.0)) + cut * kind / distinct) / float(total)
+              for name, cut, kind, total in zip(("toxic", "ordinary"), _discounts(words), kinds, (toxic, ordinary))]
+    return stored(words.select("word", (F.col("toxic") + F.col("ordinary")).alias("seen"),
+                               F.log(chance[0] / chance[1]).alias("ratio")), "word-ratios")
+
+
+def _pair_ratios(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Every pair with the ``ratio`` of its second word given the first, and
+    ``alone``, that of the second word by itself."""
+    contexts = stored(pairs.groupBy("before").agg(
+        F.sum("toxic").alias("toxic_total"), F.sum("ordinary").alias("ordinary_total"),
+        F.count_if(F.col("toxic") > 0).alias("toxic_kinds"),
+        F.count_if(F.col("ordinary") > 0).alias("ordinary_kinds"),
+        F.count(F.lit(1)).alias("kinds")), "contexts")
+    joined = lookup_join(pairs, contexts, ["before"], "inner", BROADCAST_LIMIT)
+    joined = lookup_join(joined, words.select("word", F.col("ratio").alias("alone")), ["word"],
+                         "inner", BROADCAST_LIMIT)
+    seen = F.col("toxic") + F.col("ordinary")
+    chance = []
+    for name, own, sign in zip(("toxic", "ordinary"), _discounts(pairs), (0.5, -0.5)):
+        fallback = F.exp(sign * F.col("alone")) / F.col("kinds")
+        total = F.col(f"{name}_total")
+        chance.append(F.when(total == 0, fallback).otherwise(
+            (F.greatest(F.col(name) - own, F.lit(0.0)) + own * F.col(f"{name}_kinds") * fallback)
+            / F.greatest(total, F.lit(1))))
+    return joined.select("before", "word", seen.alias("seen"), "alone", F.log(chance[0] / chance[1]).alias("ratio"))
 
 
 @dataclass
 class ToxicityModel:
-    """Ranks of the frequent words (-1 for others); log-likelihood ratios
-    (toxic over ordinary) of their pairs, NaN where the word alone decides, and
-    of words; and the logistic curve."""
+    """``ratios``: for the key of every word its log-likelihood ratio and
+    excess over the margin, and for that of every pair what it adds to those of
+    its second word.  ``common``: the most frequent of them, sorted by key.
+    ``curve``: weights of the logistic curve."""
 
-    rank: np.ndarray
-    pairs: np.ndarray
-    words: np.ndarray
+    ratios: DataFrame
+    common: tuple[np.ndarray, np.ndarray]
     curve: np.ndarray
 
-    def evidence(self, column: pa.Array) -> np.ndarray:
-        """Of each text: mean ratio per word, mean excess over the margin,
-        and number of words."""
-        out = np.zeros((len(column), 3))
-        for first, last, hashes, bounds in hashed_rows(column, BATCH_BYTES):
-            word = _word_slots(hashes)
-            pair = _pairs(word, bounds, self.rank)
-            ratio = np.where(pair >= 0, self.pairs[pair], np.nan)
-            ratio = np.where(np.isnan(ratio), self.words[word], ratio)
-            size = np.diff(bounds)
-            for place, values in enumerate((ratio, np.maximum(ratio - MARGIN, 0))):
-                sums = np.concatenate([[0], np.cumsum(values, dtype=float)])
-                out[first:last, place] = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(size, 1)
-            out[first:last, 2] = size
-        return out
-
-    def score(self, column: pa.Array) -> np.ndarray:
-        return logistic.curve(_features(self.evidence(column)) @ self.curve)
-
-
-def _features(evidence: np.ndarray) -> np.ndarray:
-    """Inputs of the logistic curve.  The excess also enters scaled by the
-    square root of the length, which is how its noise shrinks."""
-    ratio, excess, size = evidence.T
-    return np.stack([np.ones(len(ratio)), ratio, excess * 10, excess * np.sqrt(size)], axis=1)
+
+def _excess(ratio: str) -> Column:
+    return F.greatest(F.col(ratio) - MARGIN, F.lit(0.0))
 
 
-def _discount(counts: np.ndarray) -> float:
-    """Kneser-Ney discount from the numbers of things seen once and twice."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return once / (once + 2 * twice) if once else 0.5
+def _common(ratios: DataFrame) -> tuple[DataFrame, tuple[np.ndarray, np.ndarray]]:
+    """Split off the most frequent keys, at most ``COMMON``."""
+    level = F.floor(F.log2("seen") * 4)
+    least, total = None, 0
+    for row in sorted(ratios.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["level"]
+    if least is None:
+        return ratios, (np.zeros(0, np.uint64), np.zeros((0, 2)))
+    found = ratios.where(level >= least).select("key", "ratio", "excess").toArrow()
+    keys = found.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    values = np.stack([found.column(n).to_numpy() for n in ("ratio", "excess")], axis=1)
+    return ratios.where(level < least), (keys[order], values[order])
 
 
 def fit(labelled: DataFrame, calibration_rows: int = 20_000) -> ToxicityModel | None:
@@ -142,72 +170,94 @@ def fit(labelled: DataFrame, calibration_rows: int = 20_000) -> ToxicityModel |
     """
     labelled = labelled.where("toxic in (0, 1)")
     apart = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(10)) == 0
-    counted = labelled.where(~apart)
-    found = _count(counted, lambda word, bounds: word).toArrow()
-    classes = [_dense(found, n, WORD_SLOTS).astype(float) for n in ("toxic", "ordinary")]
-    if not all(c.any() for c in classes):
+    pairs = count_pairs(labelled.where(~apart))
+    words = _word_ratios(pairs)
+    if words is None:
         return None
-    # Shared fallback: in how many different contexts a word occurs, estimated
-    # from the places that stay empty in its sketch.
-    empty = 64 - np.bitwise_count(_dense(found, "before", WORD_SLOTS).view(np.uint64)).astype(int)
-    shared = 64 * np.log(64 / np.maximum(empty, 0.5)) + 0.5
-    shared /= shared.sum()
-    seen = sum(classes)
-    single = []
-    for count in classes:
-        cut = _discount(count)
-        single.append((np.maximum(count - cut, 0) + cut * np.count_nonzero(count) * shared) / count.sum())
-    words = np.where(seen >= MIN_WORD, np.log(single[0] / single[1]), 0).astype(np.float32)
-
-    frequent = np.argsort(-seen, kind="stable")[:FREQUENT]
-    frequent = frequent[seen[frequent] > 0]
-    rank = np.full(WORD_SLOTS, -1, np.int64)
-    rank[frequent] = np.arange(len(frequent))
-    ranks = labelled.sparkSession.sparkContext.broadcast(rank)
-    found = _count(counted, lambda word, bounds: _pairs(word, bounds, ranks.value)).toArrow()
-    chances, usable = [], True
-    for name, own in zip(("toxic", "ordinary"), single):
-        count = _dense(found, name, FREQUENT * FREQUENT).reshape(FREQUENT, FREQUENT).astype(float)
-        total = count.sum(axis=1, keepdims=True)
-        cut = _discount(count)
-        fallback = cut * np.count_nonzero(count, axis=1, keepdims=True) / np.maximum(total, 1)
-        word = np.pad(own[frequent], (0, FREQUENT - len(frequent)), constant_values=1) / own[frequent].sum()
-        chances.append(np.maximum(count - cut, 0) / np.maximum(total, 1) + np.where(total > 0, fallback, 1) * word)
-        usable = usable & (total >= MIN_CONTEXT)
-        seen = count if name == "toxic" else seen + count
-    pairs = np.where(usable & (seen >= MIN_PAIR), np.log(chances[0] / chances[1]), np.nan)
-    model = ToxicityModel(rank, pairs.astype(np.float32).ravel(), words, np.zeros(4))
+    single = words.select(F.col("word").alias("key"), "seen", F.col("ratio").cast("float").alias("ratio"),
+                          _excess("ratio").cast("float").alias("excess"))
+    double = _pair_ratios(pairs, words).select(
+        _pair_key().alias("key"), "seen", (F.col("ratio") - F.col("alone")).cast("float").alias("ratio"),
+        (_excess("ratio") - _excess("alone")).cast("float").alias("excess"))
+    model = ToxicityModel(*_common(stored(single.unionByName(double), "ratios")), np.zeros(4))
     model.curve = _calibrate(model, labelled.where(apart), calibration_rows)
     return model
 
 
-def _calibrate(model: ToxicityModel, labelled: DataFrame, rows: int) -> np.ndarray:
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-    share = min(1.0, rows / max(labelled.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(10)), F.lit(1 << 30)) < int(share * (1 << 30))
+def evidence(model: ToxicityModel, documents: DataFrame, label: str = "null") -> DataFrame:
+    """Of each row: ``doc_id``, the value of ``label``, the mean ``ratio`` and
+    ``excess`` per word, and the number of words as ``size``."""
+    common = documents.sparkSession.sparkContext.broadcast(model.common)
+    schema = ("row bigint, doc_id bigint, label int, key bigint, times int, ratio double, excess double, "
+              "size bigint")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = common.value
         for batch in batches:
-            found = shared.value.evidence(batch.column(0))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1)],
-                                             names=["ratio", "excess", "size", "toxic"])
-
-    found = (labelled.where(drawn).select(F.col("text").cast("string"), F.col("toxic").cast("int"))
-             .mapInArrow(measure, "ratio double, excess double, size double, toxic int").toArrow())
-    inputs = _features(np.stack([found.column(n).to_numpy() for n in ("ratio", "excess", "size")], axis=1))
-    truth = found.column("toxic").to_numpy().astype(float)
-    return logistic.fit(inputs, truth)
+            for first, last, word, bounds in hashed_rows(batch.column(3), BATCH_BYTES):
+                size = np.diff(bounds)
+                own = np.tile(np.repeat(np.arange(len(size)), size), 2)
+                keys = np.concatenate([word, _pair_keys(_before(word, bounds), word)])
+                sums = np.zeros((2, len(size)))
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    found = known[at] == keys
+                    for place in (0, 1):
+                        sums[place] = np.bincount(own[found], values[at[found], place], len(size))
+                    own, keys = own[~found], keys[~found]
+                # The others, each once per text, are left to the join.
+                order = np.lexsort((keys, own))
+                own, keys = own[order], keys[order]
+                begin = np.flatnonzero(np.append(True, (np.diff(own) != 0) | (np.diff(keys) != 0))[:len(own)])
+                times = np.diff(begin, append=len(own))
+                rows = batch.column(0).slice(first, last - first)
+                numbers = rows.to_numpy()
+                rest = len(begin)
+                pad = lambda values: pa.concat_arrays([values, pa.nulls(rest, values.type)])
+                # A text's sums travel under its own number, zero times.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([numbers, numbers[own[begin]]])),
+                     *(pad(batch.column(i).slice(first, last - first)) for i in (1, 2)),
+                     pa.array(np.concatenate([numbers, keys[begin].view(np.int64)])),
+                     pa.array(np.concatenate([np.zeros(len(size), np.int32), times.astype(np.int32)])),
+                     *(pad(pa.array(values)) for values in (*sums, size.astype(np.int64)))],
+                    names=["row", "doc_id", "label", "key", "times", "ratio", "excess", "size"])
+
+    asked = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
+        F.expr(label).cast("int").alias("label"), F.col("text").cast("string")).mapInArrow(look_up, schema)
+    rare = model.ratios.select("key", F.col("ratio").alias("_ratio"), F.col("excess").alias("_excess"))
+    joined = lookup_join(asked, rare, ["key"], "left", BROADCAST_LIMIT)
+    total = [F.sum(F.coalesce(F.col(name), F.lit(0.0)) + F.coalesce(F.col(f"_{name}") * F.col("times"), F.lit(0.0)))
+             for name in ("ratio", "excess")]
+    words = F.greatest(F.max("size"), F.lit(1))
+    return joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("label").alias("label"), (total[0] / words).alias("ratio"),
+        (total[1] / words).alias("excess"), F.max("size").alias("size")).drop("row")
+
+
+def _features() -> list[Column]:
+    """Inputs of the logistic curve.  The excess also enters scaled by the
+    square root of the length, which is how its noise shrinks."""
+    return [F.lit(1.0), F.col("ratio"), F.col("excess") * 10, F.col("excess") * F.sqrt("size")]
 
 
-def scorer(model: ToxicityModel | None, spark):
-    """Column function: text -> probability of being toxic, 0 to 1.  A text
-    without words, or null, gets the score that a ratio of zero has; without a
-    model every score is 0."""
-    if model is None:
-        return lambda text: F.lit(0.0)
-    shared = spark.sparkContext.broadcast(model)
+def _calibrate(model: ToxicityModel, labelled: DataFrame, rows: int) -> np.ndarray:
+    share = min(1.0, rows / max(labelled.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(10)), F.lit(1 << 30)) < int(share * (1 << 30))
+    found = evidence(model, labelled.where(drawn), "toxic").select(
+        "label", *[f.alias(f"x{i}") for i, f in enumerate(_features())]).toArrow()
+    inputs = np.stack([found.column(f"x{i}").to_numpy() for i in range(4)], axis=1)
+    return logistic.fit(inputs, found.column("label").to_numpy().astype(float))
 
-    def score(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(text))
 
-    return F.arrow_udf(score, "double").asNondeterministic()
+def score(model: ToxicityModel | None, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score``, the probability of being toxic (0 to 1), of
+    every row of ``documents`` (``doc_id``, ``text``).  A text without words,
+    or null, gets the score that a ratio of zero has; without a model every
+    score is 0."""
+    if model is None:
+        return documents.select(F.col("doc_id").cast("bigint"), F.lit(0.0).alias("score"))
+    height = sum((f * float(w) for f, w in zip(_features(), model.curve)), F.lit(0.0))
+    return evidence(model, documents).select(
+        "doc_id", (1 / (1 + F.exp(-F.greatest(F.least(height, F.lit(30.0)), F.lit(-30.0))))).alias("score"))

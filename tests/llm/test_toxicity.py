@@ -1,3 +1,5 @@
+import random
+
 from quarry.llm import toxicity
 from quarry.llm.jobs import document_toxicity
 
@@ -16,14 +18,38 @@ def test_held_out_labels(spark, sf001):
 def test_odd_texts(spark, documents, odd_documents, no_documents, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     labelled = documents.join(labels, "doc_id").select("doc_id", "text", "toxic")
-    score = toxicity.scorer(toxicity.fit(labelled), spark)
-    scores = {r.text: r.s for r in odd_documents.select("text", score("text").alias("s")).collect()}
+    model = toxicity.fit(labelled)
+    found = toxicity.score(model, odd_documents)
+    assert found.count() == odd_documents.count()
+    scores = {r.text: r.score for r in found.join(odd_documents, "doc_id").collect()}
     assert all(0 <= s <= 1 for s in scores.values())
     assert scores[None] == scores[""] == scores["!!! ???"]
-    assert no_documents.select(score("text")).count() == 0
+    assert toxicity.score(model, no_documents).count() == 0
 
 
 def test_a_class_without_rows(spark, odd_documents):
     labelled = odd_documents.selectExpr("doc_id", "text", "if(doc_id % 2 = 0, 0, null) AS toxic")
     assert toxicity.fit(labelled) is None
-    assert {r[0] for r in odd_documents.select(toxicity.scorer(None, spark)("text")).collect()} == {0.0}
+    assert {r.score for r in toxicity.score(None, odd_documents).collect()} == {0.0}
+
+
+def scores(spark, labelled, texts):
+    """Scores of ``texts`` learned from made-up ``(text, toxic)`` rows."""
+    rows = [(i, *row) for i, row in enumerate(labelled)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    found = toxicity.score(model, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return [r.score for r in found.orderBy("doc_id").collect()]
+
+
+def test_pairs_count_however_many_words_there_are(spark):
+    """Both classes have the same 3,000 words equally often; only the order
+    within each expression differs."""
+    draw, labelled = random.Random(1), []
+    toxic, ordinary = ([f"{a}{i} {b}{i}" for i in range(1500)] for a, b in ("xy", "yx"))
+    for _ in range(6):
+        order = draw.sample(range(1500), 1500)
+        for first in range(0, 1500, 30):
+            labelled += [(" ".join(kind[i] for i in order[first:first + 30]), int(kind is toxic))
+                         for kind in (toxic, ordinary)]
+    found = scores(spark, labelled, toxic + ordinary)
+    assert all(bad > good for bad, good in zip(found[:1500], found[1500:]))
