@@ -127,12 +127,20 @@ def _runs(segment: _Segment, item: np.ndarray, window: int) -> tuple[np.ndarray,
     return np.concatenate(starts), np.concatenate(ends)
 
 
-def _near(segment: _Segment, item: np.ndarray, terms: int, within: int):
-    """Places where the rarest words of an item stand close together: each
-    within ``within`` words of one occurrence of the rarest."""
+def _rarest(item: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
+    """The ``terms`` rarest words of an item among those that occur in the
+    corpus at all, rarest first.  None if half of that number or fewer occur:
+    what is left of the item would be found everywhere."""
     distinct = np.unique(item)
-    rarest = distinct[np.argsort(segment.counts[distinct], kind="stable")][:terms]
-    if not segment.counts[rarest].all():
+    known = distinct[totals[distinct] > 0]
+    rarest = known[np.argsort(totals[known], kind="stable")][:terms]
+    return rarest if 2 * len(rarest) > min(terms, len(distinct)) else rarest[:0]
+
+
+def _near(segment: _Segment, rarest: np.ndarray, within: int):
+    """Places where the words ``rarest`` stand close together: each within
+    ``within`` words of one occurrence of the first."""
+    if not len(rarest) or not segment.counts[rarest].all():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     places = segment.at(rarest[0])
     low, high = places.copy(), places.copy()
@@ -170,14 +178,39 @@ def _item_blocks(items: DataFrame, block_words: int):
         yield ids, hashes
 
 
-def _search(index: DataFrame, items: DataFrame, block_words: int, find) -> DataFrame:
+def _totals(index: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """How often each of the terms occurs in the whole index."""
+    shared = index.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                total += _Segment(row, shared.value).counts
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["term", "n"])
+
+    found = (index.select("segment", "doc_ids", "terms", "term_starts", "positions", "doc_starts")
+             .mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    totals = np.zeros(len(terms), np.int64)
+    totals[found.column("term").to_numpy()] = found.column("n").to_numpy()
+    return totals
+
+
+def _search(index: DataFrame, items: DataFrame, block_words: int, find, choose=None) -> DataFrame:
+    """Matches that ``find(segment, words)`` gives for each item.  ``choose``
+    picks the words of an item to look for by their counts in the index."""
     spark = index.sparkSession
     found = None
     first_item = 0
     for ids, hashes in _item_blocks(items, block_words):
         terms, codes = np.unique(np.concatenate(hashes), return_inverse=True)
         cuts = np.cumsum([len(h) for h in hashes])[:-1]
-        block = spark.sparkContext.broadcast((ids, terms, np.split(codes, cuts)))
+        coded = np.split(codes, cuts)
+        if choose:
+            totals = _totals(index, terms)
+            coded = [choose(item, totals) for item in coded]
+        block = spark.sparkContext.broadcast((ids, terms, coded))
 
         def search(batches: Iterator[pa.RecordBatch], block=block, first_item=first_item
                    ) -> Iterator[pa.RecordBatch]:
@@ -230,8 +263,10 @@ def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 4, within
     """Places where an item's ``terms`` rarest words stand together, each
     within ``within`` words of the rarest: reworded copies that share no long
     phrase.  Rows as in ``phrase_matches``; which words are the rarest is
-    decided by their counts in each segment."""
-    return _search(index, items, block_words, lambda s, item: _near(s, item, terms, within))
+    decided by their counts in the whole index, where words that do not occur
+    are left out."""
+    return _search(index, items, block_words, lambda s, rarest: _near(s, rarest, within),
+                   lambda item, totals: _rarest(item, totals, terms))
 
 
 def contamination(index: DataFrame, matches: DataFrame, one_in: int = 20) -> DataFrame:

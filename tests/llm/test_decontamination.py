@@ -74,3 +74,14 @@ def test_proximity_finds_rare_words_that_stand_together(spark):
     items = spark.createDataFrame([(9, "the zebra the quartz the violin")], "item_id bigint, text string")
     near = d.proximity_matches(d.build_index(documents), items, terms=3, within=8).collect()
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in near} == {1: [(0, 8)], 3: [(1, 5)]}
+
+
+def test_proximity_does_not_depend_on_absent_words_or_segments(spark):
+    documents = spark.createDataFrame([
+        (1, "zebra of the quartz and of the violin"), (2, "the quartz"), (3, "violin zebra and quartz"),
+        (4, "the the the")], "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(9, "the zebra the quartz the violin the cello"), (8, "the cello harp flute")],
+                                  "item_id bigint, text string")
+    for size in (1, 1 << 22):
+        near = d.proximity_matches(d.build_index(documents, size), items, terms=3, within=8).collect()
+        assert sorted((r.doc_id, r.item_id) for r in near) == [(1, "9"), (3, "9")]
