@@ -269,19 +269,26 @@ def proximity_matches(index: DataFrame, items: DataFrame, terms: int = 4, within
                    lambda item, totals: _rarest(item, totals, terms))
 
 
-def contamination(index: DataFrame, matches: DataFrame, one_in: int = 20) -> DataFrame:
+def contamination(index: DataFrame, matches: DataFrame, one_in: int = 20,
+                  near: DataFrame | None = None) -> DataFrame:
     """Every indexed document with its number of words, of words inside a
     match, and the items matched.  ``contaminated`` marks documents of which
-    at least one word in ``one_in`` is matched."""
+    at least one word in ``one_in`` is matched.  With proximity matches
+    ``near``, ``near_items`` lists their items; they change nothing else."""
     documents = (index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "n_words")))
                  .select("segment", F.col("pos").alias("row"), F.col("col.doc_ids").alias("doc_id"),
                          F.col("col.n_words").alias("n_words")))
     together = documents.unionByName(matches, allowMissingColumns=True)
+    extra = []
+    if near is not None:
+        together = together.unionByName(near.select("segment", "row", F.col("item_id").alias("near_id")),
+                                        allowMissingColumns=True)
+        extra = [F.array_sort(F.collect_set("near_id")).alias("near_items")]
     grouped = together.groupBy("segment", "row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
         F.array_sort(F.collect_set("item_id")).alias("items"),
         F.count("item_no").alias("n_items"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), *extra)
     zero = F.lit(0).cast("bigint")
     covered = F.aggregate(
         "spans", F.struct(zero.alias("end"), zero.alias("hit")),
@@ -291,4 +298,4 @@ def contamination(index: DataFrame, matches: DataFrame, one_in: int = 20) -> Dat
     return (grouped.withColumn("n_hit", covered["hit"])
             .select("doc_id", "n_words", "n_hit", "n_items", "items",
                     ((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
-                    .alias("contaminated")))
+                    .alias("contaminated"), *(["near_items"] if extra else [])))

@@ -25,17 +25,21 @@ def _remainder(divisor: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat 13 or more consecutive words of a benchmark item,
-    with the share of words concerned."""
+    with the share of words concerned.  ``near_items`` lists the items whose
+    rarest words stand together there, as in reworded copies."""
     return find_contamination(read_table(spark, data_dir, "documents"),
-                              read_table(spark, data_dir, "benchmark"))
+                              read_table(spark, data_dir, "benchmark"), reworded=True)
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Contamination of ``documents`` by ``benchmark`` items."""
+def find_contamination(documents: DataFrame, benchmark: DataFrame, reworded: bool = False) -> DataFrame:
+    """Contamination of ``documents`` by ``benchmark`` items, with
+    ``near_items`` if ``reworded`` copies are asked for."""
     index = decontamination.build_index(documents)
-    found = decontamination.contamination(index, decontamination.phrase_matches(index, benchmark))
+    near = decontamination.proximity_matches(index, benchmark) if reworded else None
+    found = decontamination.contamination(index, decontamination.phrase_matches(index, benchmark), near=near)
     return found.select("doc_id", "n_words", "n_hit", "n_items",
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+                        *(["near_items"] if reworded else []))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

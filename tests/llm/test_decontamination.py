@@ -1,7 +1,7 @@
 import re
 
 from quarry.llm import decontamination as d
-from quarry.llm.jobs import find_contamination
+from quarry.llm.jobs import benchmark_contamination, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -85,3 +85,12 @@ def test_proximity_does_not_depend_on_absent_words_or_segments(spark):
     for size in (1, 1 << 22):
         near = d.proximity_matches(d.build_index(documents, size), items, terms=3, within=8).collect()
         assert sorted((r.doc_id, r.item_id) for r in near) == [(1, "9"), (3, "9")]
+
+
+def test_job_lists_reworded_copies_apart(spark, scratch_dir):
+    spark.createDataFrame([(1, "zebra and quartz of violin with cello"), (2, "zebra")],
+                          "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(9, "the cello the violin the quartz the zebra")],
+                          "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = benchmark_contamination(spark, scratch_dir).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.contaminated, r.near_items) for r in rows] == [(0, False, ["9"]), (0, False, [])]
