@@ -53,3 +53,10 @@ def test_pairs_count_however_many_words_there_are(spark):
                          for kind in (toxic, ordinary)]
     found = scores(spark, labelled, toxic + ordinary)
     assert all(bad > good for bad, good in zip(found[:1500], found[1500:]))
+
+
+def test_words_seen_a_few_times_tell_the_classes_apart(spark):
+    labelled = [(f"the {kind}{i} of {kind}{(i + 1) % 200}", int(kind == "bad"))
+                for i in range(200) for kind in ("bad", "good")]
+    bad, good, unknown = scores(spark, labelled, ["the bad7", "the good7", "the other"])
+    assert bad > unknown > good
