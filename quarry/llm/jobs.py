@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, exact_dedup, language, mixing, quality, sharding, simhash,
+from quarry.llm import (decontamination, exact_dedup, language, mixing, quality, recurrent, sharding, simhash,
                         token_codes, toxicity, warc)
 from quarry.operators.joins import lookup_join
 from quarry.sources.files import read_table
@@ -132,3 +132,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score(documents, read_table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "text_score", "site_score", "score",
                          (F.col("score") >= 0.5).alias("kept"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a recurrent language model
+    and under word frequencies, both learned from six sevenths of them;
+    ``held_out`` marks the rest."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    held_out = _remainder(7) == 2
+    model = recurrent.fit(documents.where(~held_out))
+    return recurrent.score(model, documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

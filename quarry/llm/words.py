@@ -35,6 +35,10 @@ WORD_BYTES[ord("A"):ord("Z") + 1] = True
 WORD_BYTES[ord("a"):ord("z") + 1] = True
 WORD_BYTES[128:] = True
 
+# All bytes but ASCII white space, for words that keep their punctuation.
+DARK_BYTES = np.ones(256, dtype=bool)
+DARK_BYTES[[0x20, *range(0x09, 0x0E)]] = False
+
 
 def release_memory() -> None:
     """Return the memory of finished batches to the system.  Python workers
@@ -70,9 +74,10 @@ def row_slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of every word; no word crosses a row boundary."""
-    inside = WORD_BYTES[data]
+    inside = word_bytes[data]
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     begin, stop = inside.copy(), inside.copy()
