@@ -17,8 +17,8 @@ from collections.abc import Callable
 
 JOB_MODULES = [
     "quarry.plans.weblogs.jobs", "quarry.plans.connections.jobs", "quarry.plans.ratings.jobs",
-    "quarry.plans.numbers.jobs", "quarry.plans.accounts.jobs", "quarry.streaming.weblogs",
-    "quarry.streaming.ratings", "quarry.streaming.connections",
+    "quarry.plans.numbers.jobs", "quarry.plans.accounts.jobs", "quarry.plans.events.jobs",
+    "quarry.streaming.weblogs", "quarry.streaming.ratings", "quarry.streaming.connections",
 ]
 
 

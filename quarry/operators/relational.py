@@ -46,3 +46,18 @@ def lookup_by_key(df: DataFrame, column: str, value) -> DataFrame:
     """Every row whose ``column`` equals ``value``; the predicate reaches the
     parquet scan as a pushed filter."""
     return df.where(F.col(column) == F.lit(value))
+
+
+def row_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Distinct rows that ``newer`` has more or less often than ``older``, with
+    ``change`` (``added`` or ``removed``) and the number of ``copies``.
+
+    Both have the same columns.  Nulls equal nulls.  Each row counts once for
+    the newer side and once against it for the older one, so one aggregate
+    does it, and rows repeated very often are summed before they move.
+    """
+    columns = newer.columns
+    signed = newer.withColumn("_more", F.lit(1)).unionByName(older.withColumn("_more", F.lit(-1)))
+    return (signed.groupBy(*columns).agg(F.sum("_more").alias("_more")).where("_more <> 0")
+            .select(*columns, F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"),
+                    F.abs("_more").alias("copies")))

@@ -22,6 +22,7 @@ from quarry.models import clustering
 from quarry.models.anomaly import AnomalyDetector
 from quarry.models.features import (
     CategoryVocabulary, Standardizer, numeric_features, one_hot_features, vocabulary_table)
+from quarry.models.labels import LabelClassifier
 from quarry.operators.aggregates import value_counts
 from quarry.operators.ranking import global_positions
 from quarry.session import fresh_dir, shared_dir
@@ -194,6 +195,21 @@ def anomaly_threshold_scoring(spark: SparkSession, data_dir: str, top: int = 100
     return clustering.beyond_threshold(label_centre_scores(spark, data_dir), LINE_COLUMNS, top)
 
 
+# --------------------------------------------------------- label classifier
+def connection_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and misses of a label classifier on every fifth line, by true and
+    predicted label.  It is trained on the other lines and saved; the stored
+    copy does the scoring."""
+    records = valid_connections(conn_lines(spark, data_dir))
+    tested = F.col("line_no") % 5 == 0
+    if records.where(~tested).isEmpty():  # nothing to learn, so no label to name
+        return spark.createDataFrame([], "label string, predicted string, lines bigint")
+    path = fresh_dir(spark, "models", "connection_labels")
+    LabelClassifier.fit(records.where(~tested)).save(path)
+    return (LabelClassifier.load(path).predict(records.where(tested))
+            .groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("lines")))
+
+
 # ------------------------------------------------------- k-means detector
 def fit_detector(spark: SparkSession, data_dir: str, k: int = ANOMALY_K,
                  tol: float = ANOMALY_TOL, top: int = ANOMALY_TOP) -> AnomalyDetector:

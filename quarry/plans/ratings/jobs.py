@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_drop_trailing
 from quarry.models import recommend
+from quarry.models.itemsets import rules_between_items
 from quarry.operators.aggregates import collect_by_key
 from quarry.operators.joins import lookup_join, missing_keys_report
 from quarry.operators.merge import LatestWinsTable
@@ -223,6 +224,13 @@ def popularity_average_precision(spark: SparkSession, data_dir: str, k: int = 10
     return recommend.average_precision_at_k(predicted, actual, users, k)
 
 
+def items_liked_together(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+    """Rules between items that at least ``share`` of all users who like any
+    item rated 4 or 5."""
+    liked = counted(spark, data_dir).where("rating >= 4")
+    return rules_between_items(liked.groupBy("user_id").agg(F.collect_list("item_id").alias("items")), share)
+
+
 def fitted_model(spark: SparkSession, data_dir: str):
     return recommend.fit_factors(counted(spark, data_dir))
 

@@ -253,6 +253,115 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             .drop("visit"))
 
 
+def open_sessions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many client sessions are open in each minute, silent ones left out."""
+    return concurrent_sessions(client_sessions(spark, data_dir))
+
+
+def concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """``minute`` and ``open_sessions`` from sessions' first and last times.
+
+    A session adds one at its first minute and takes it back after its last;
+    the sum of these marks up to a minute is what is open then.  Marks are
+    summed by minute and then by day.  Only the day totals, a row each, are
+    added up in one task, and no session is ever joined to its minutes.
+    """
+    first, last = (F.timestamp_add("SECOND", -F.second(c), F.col(c)) for c in ("session_start", "session_end"))
+    marks = (sessions.select(F.explode(F.array(
+                F.struct(first.alias("minute"), F.lit(1).alias("change")),
+                F.struct((last + F.expr("interval 1 minute")).alias("minute"), F.lit(-1).alias("change")))).alias("m"))
+             .groupBy("m.minute").agg(F.sum("m.change").alias("change"))
+             .withColumn("day", F.to_date("minute")).checkpoint())
+    days = Window.orderBy("day")
+    carried = (marks.groupBy("day").agg(F.sum("change").alias("total"), F.min("minute").alias("begins"))
+               .select("day", (F.sum("total").over(days) - F.col("total")).alias("before"),
+                       F.lead("begins").over(days).alias("next_day")))
+    within = Window.partitionBy("day").orderBy("minute")
+    spans = (marks.join(F.broadcast(carried), "day")
+             .select("minute", (F.col("before") + F.sum("change").over(within)).alias("open_sessions"),
+                     F.coalesce(F.lead("minute").over(within), "next_day").alias("until"))
+             .where("open_sessions > 0"))
+    return spans.select(F.explode(F.expr("sequence(minute, until - interval 1 minute, interval 1 minute)"))
+                        .alias("minute"), "open_sessions")
+
+
+def last_good_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed request with the last good one for its URL before it."""
+    return good_before_failure(valid_records(access_lines(spark, data_dir)))
+
+
+def good_before_failure(records: DataFrame, slice_seconds: int = 60) -> DataFrame:
+    """Failed requests (codes 400-599) with time and place of the last good
+    one (200-399) for the same URL at an earlier second, nulls if none.
+
+    A URL's requests are cut into slices of time, so that no task gets all
+    requests of a popular one.  A request looks for the last good one in its
+    own slice, then among the last ones of earlier slices.
+    """
+    at = date_time_ntz("date_time")
+    code = F.col("response_code")
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("at"))
+    requests = (records.select("log_file", "line_no", "url", "response_code", at.alias("at"))
+                .withColumn("second", second).withColumn("slice", F.floor(F.col("second") / slice_seconds))
+                .withColumn("good", F.when(code.between(200, 399) & F.col("at").isNotNull(),
+                                           F.struct("at", "log_file", "line_no")))
+                .repartition("url", "slice"))
+    before = (Window.partitionBy("url", "slice").orderBy("second")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    slices = (requests.groupBy("url", "slice").agg(F.max("good").alias("best"))
+              .withColumn("earlier", F.max("best").over(
+                  Window.partitionBy("url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)))
+              .select("url", "slice", "earlier"))
+    failed = requests.withColumn("near", F.max("good").over(before)).where(
+        code.between(400, 599) & F.col("at").isNotNull())
+    found = failed.join(slices, ["url", "slice"], "left").withColumn("good", F.coalesce("near", "earlier"))
+    return found.select("log_file", "line_no", "url", "response_code", F.col("at").alias("failed_at"),
+                        F.col("good.at").alias("good_at"), F.col("good.log_file").alias("good_log_file"),
+                        F.col("good.line_no").alias("good_line_no"))
+
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and bytes by day, response code and method with all subtotals.
+    ``all_days``, ``all_codes`` and ``all_methods`` mark what a row sums over,
+    which tells a subtotal from requests without a valid day."""
+    keys = {"day": "all_days", "response_code": "all_codes", "method": "all_methods"}
+    # Every line counts in eight totals; summed first, only the sums are copied.
+    finest = (valid_records(access_lines(spark, data_dir))
+              .select(F.to_date(date_time_ntz("date_time")).alias("day"), "response_code", "method", "bytes")
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes")))
+    return (finest.cube(*keys)
+            .agg(*[F.grouping(key).cast("boolean").alias(name) for key, name in keys.items()],
+                 F.sum("lines").alias("hits"), F.sum("bytes").alias("total_bytes")))
+
+
+def unusual_traffic_hours(spark: SparkSession, data_dir: str, hours: int = 168, spreads: float = 3.0) -> DataFrame:
+    """Hours whose hits differ from the mean of the ``hours`` before by more
+    than ``spreads`` standard deviations are marked ``unusual``.  Silent hours
+    count as zero and are listed too, but for those after ``hours`` silent ones.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    at = date_time_ntz("date_time")
+    counted = (valid_records(access_lines(spark, data_dir))
+               .select(F.floor(F.timestamp_diff("SECOND", epoch, at) / 3600).alias("n"))
+               .groupBy("n").agg(F.count("n").alias("hits")).where("hits > 0").checkpoint())
+    ends = counted.agg(F.min("n").alias("first"), F.max("n").alias("last"))
+    listed = (counted.select(F.explode(F.sequence("n", F.col("n") + hours)).alias("n"), "hits", F.col("n").alias("own"))
+              .groupBy("n").agg(F.coalesce(F.sum(F.expr("if(n = own, hits, 0)")), F.lit(0)).alias("hits")))
+    # One row an hour is left, which one task orders.  Hours that are missing
+    # from the frame are silent, and add nothing to either sum.
+    week = Window.orderBy("n").rangeBetween(-hours, -1)
+    hits = F.col("hits").cast("decimal(38, 0)")
+    sums = listed.select("n", "hits", F.coalesce(F.sum("hits").over(week), F.lit(0)).alias("total"),
+                         F.coalesce(F.sum(hits * hits).over(week), F.lit(0)).cast("double").alias("squares"))
+    usual = F.col("total") / hours
+    variance = (F.col("squares") * hours - F.col("total").cast("double") ** 2) / (hours * hours)
+    spread = F.sqrt(F.greatest(variance, F.lit(0.0)))
+    return (sums.join(F.broadcast(ends), F.col("n").between(F.col("first") + hours, F.col("last")))
+            .select(F.timestamp_add("HOUR", F.col("n").cast("int"), epoch).alias("hour"), "hits",
+                    usual.alias("usual"), spread.alias("spread"))
+            .withColumn("unusual", F.abs(F.col("hits") - F.col("usual")) > spreads * F.col("spread")))
+
+
 def anonymous_request_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its user; anonymous ones get the user last seen at
     their IP.  IPs are reduced to one user each before the join, so no request

@@ -48,6 +48,9 @@ def scan_text(spark: SparkSession, paths: str | Sequence[str], file_col: str = "
     """
     raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
     folders = [c for c in raw.columns if c != "value"]
+    if folders:  # read their names as they are; guessed types turn 007 into 7
+        names = ", ".join(f"`{c}` string" for c in ["value", *folders])
+        raw = spark.read.schema(names).text(paths if isinstance(paths, str) else list(paths))
     raw = raw.select(*folders, F.col("_metadata.file_path").alias(file_col),
                      F.col("_metadata.file_block_start").alias("_split"),
                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))

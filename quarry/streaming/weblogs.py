@@ -15,6 +15,7 @@ from quarry.streaming.batches import (
 
 LINE_SCHEMA = "log_file string, line_no bigint, line string"
 LATE_LINES = "36 hours"
+SILENCE = "30 minutes"   # the longest within a visit; windows that touch are one
 
 
 def _split_parsed(batch: DataFrame) -> DataFrame:
@@ -104,6 +105,33 @@ def read_hourly_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_batch_rows(rows, ["window_start", "response_code"])
 
 
+def start_client_sessions(lines: DataFrame, table_path: str, checkpoint: str,
+                          lateness: str = LATE_LINES, once: bool = True):
+    """Visits of each client IP, kept as session windows in checkpointed
+    state.  A line within the silence of two visits joins them.  Once no line of
+    a visit can still come, it leaves the state for ``table_path``."""
+    records = valid_records(lines).select("ip", "bytes", date_time_instant("date_time").alias("event_time"))
+    visits = (records.where(F.col("event_time").isNotNull())
+              .withWatermark("event_time", lateness)
+              .groupBy("ip", F.session_window("event_time", SILENCE))
+              .agg(F.count(F.lit(1)).alias("count"), F.sum("bytes").alias("sum")))
+    return run(visits.writeStream.outputMode("append").foreachBatch(batch_writer(table_path)), checkpoint, once)
+
+
+def read_client_sessions(spark: SparkSession, table_path: str, checkpoint: str) -> DataFrame:
+    """All visits up to the last finished micro-batch: closed ones from the
+    table, and open ones from the stream's state."""
+    batch = spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
+    schema = "ip string, session_window struct<start: timestamp, end: timestamp>, count bigint, sum bigint"
+    closed = read_batches(spark, table_path, schema).where(F.col("batch") <= batch).drop("batch")
+    held = (spark.read.format("statestore").option("batchId", batch).load(checkpoint)
+            .select("value.ip", "value.session_window", "value.count", "value.sum"))
+    last = F.col("session_window.end") - F.expr(f"interval {SILENCE}")
+    return closed.unionByName(held).select(
+        "ip", instant_to_utc_ntz(F.col("session_window.start")).alias("session_start"),
+        instant_to_utc_ntz(last).alias("session_end"), F.col("count").alias("hits"), F.col("sum").alias("total_bytes"))
+
+
 # --------------------------------------------------- jobs over a data folder
 def _access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(spark, data_dir, "access_lines", LINE_SCHEMA)
@@ -136,3 +164,10 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "streams", "hourly_traffic")
     start_hourly_traffic(_access_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     return read_hourly_traffic(spark, f"{base}/table")
+
+
+def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each client IP over the streamed access lines."""
+    base = fresh_dir(spark, "streams", "client_sessions")
+    start_client_sessions(_access_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+    return read_client_sessions(spark, f"{base}/table", f"{base}/checkpoint")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.models import clustering
+from quarry.models.labels import LabelClassifier
 from quarry.plans import load_sql
 from quarry.plans.connections import jobs as conn
 from tests.oracle import assert_same
@@ -72,3 +73,35 @@ def test_record_parse_writes_quarantine_without_headers(spark, sf001):
     sql = load_sql("quarry.plans.connections", "connection_line_quarantine").replace(
         "WHERE reason IS NOT NULL", "WHERE reason IS NOT NULL AND reason <> 'header'")
     assert assert_same(written, sf001, sql) > 0
+
+
+def test_label_classifier_beats_the_commonest_label(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        records = conn.valid_connections(conn.conn_lines(spark, data_dir)).select("line_no", "label")
+        tested, learned = records.where("line_no % 5 = 0"), records.where("line_no % 5 <> 0")
+        counts = {r.label: r["count"] for r in learned.groupBy("label").count().collect()}
+        own = {r.label: r["count"] for r in tested.groupBy("label").count().collect()}
+        commonest = max(counts, key=counts.get)
+        found = conn.connection_label_classifier(spark, data_dir).collect()
+        lines = dict.fromkeys(own, 0)
+        for r in found:
+            lines[r.label] += r.lines
+        assert lines == own and {r.predicted for r in found} <= set(counts)
+        hits = sum(r.lines for r in found if r.label == r.predicted)
+        assert hits > own[commonest] + 0.5 * (sum(own.values()) - own[commonest])
+
+
+def test_label_classifier_with_new_and_many_categories_and_one_label(spark, scratch_dir):
+    """Made-up records: a category per record, and a label that the source
+    bytes decide."""
+    rest = [f"0D AS {name}" for name in ["duration", *conn.CONN_NUMERIC_FIELDS] if name != "src_bytes"]
+    records = spark.range(4000).selectExpr(
+        "concat('p', id) AS protocol", "concat('s', id) AS service", "'SF' AS state", *rest,
+        "double(id % 10) AS src_bytes", "if(id % 10 < 3, 'low', 'high') AS label")
+    LabelClassifier.fit(records).save(scratch_dir + "/labels")
+    new = records.withColumn("protocol", F.lit("never seen")).withColumn("service", F.lit(""))
+    found = LabelClassifier.load(scratch_dir + "/labels").predict(new)
+    assert found.where("label = predicted").count() == 4000
+    assert found.columns == [*new.columns, "predicted"]
+    alone = LabelClassifier.fit(records.where("label = 'low'")).predict(new)
+    assert alone.where("predicted = 'low'").count() == 4000

@@ -105,3 +105,26 @@ def test_stream_jobs_on_data_folder(spark, sf001):
                  "stream_hourly_traffic"]:
         assert_same(getattr(sweb, name)(spark, sf001), sf001, load_sql(PKG, name))
     assert_same(stream_rating_upsert(spark, sf001), sf001, load_sql(PKG, "stream_rating_upsert"))
+
+
+def test_client_sessions_equal_batch_sessions_after_restarts(spark, sf001, scratch_dir):
+    """Lines arrive in order of time in three drops, cut through open visits."""
+    drops = split_into_drops(spark, sf001, "access_lines", os.path.join(scratch_dir, "d"),
+                             order=F.regexp_extract("line", "#([0-9][^#]*)#", 1))
+    table, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    run_in_drops(spark, scratch_dir, drops, lambda s: sweb.start_client_sessions(s, table, ckpt))
+    found = sweb.read_client_sessions(spark, table, ckpt)
+    assert_same(found, sf001, load_sql("quarry.plans.weblogs", "client_sessions"))
+
+
+def test_late_line_joins_two_sessions(spark, scratch_dir):
+    """Made-up lines: visits 40 minutes apart, then a late line between them,
+    then one exactly 30 minutes after the last."""
+    source, table, ckpt = (os.path.join(scratch_dir, n) for n in "stc")
+    for number, times in enumerate([["10:00:00", "10:40:00"], ["10:20:00"], ["11:10:00"], ["11:40:01"]]):
+        rows = [("a.log", number, f"1.1.1.1#-#-#2026-01-01 {t}#GET / HTTP/1.1#200#5") for t in times]
+        spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(source)
+        sweb.start_client_sessions(read_stream(spark, source, LINES), table, ckpt)
+    found = sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.hits, r.total_bytes)
+                   for r in sweb.read_client_sessions(spark, table, ckpt).collect())
+    assert found == [("10:00:00", "11:10:00", 4, 20), ("11:40:01", "11:40:01", 1, 5)]
