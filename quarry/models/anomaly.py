@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.records import CONN_CATEGORICAL_FIELDS, CONN_NUMERIC_FIELDS
 from quarry.models import clustering
-from quarry.models.features import CategoryVocabulary, Standardizer, one_hot_features
+from quarry.models.features import CategoryVocabulary, Standardizer
 
 
 @dataclass
@@ -31,10 +32,6 @@ class AnomalyDetector:
     # when fit() is given key columns; at most ``top - 1`` rows by the rule.
     training_anomalies: list | None = None
 
-    @staticmethod
-    def encode(records: DataFrame, vocabulary: CategoryVocabulary) -> DataFrame:
-        return records.select("*", one_hot_features(vocabulary).alias("_raw"))
-
     @classmethod
     def fit(cls, records: DataFrame, k: int = 150, tol: float = 1e-6, top: int = 100,
             seed: int = 1, max_iter: int | None = None,
@@ -42,19 +39,21 @@ class AnomalyDetector:
         """Fit vocabulary, scaling, ``k`` centres and the threshold (the
         ``top``-th largest training distance).
 
-        The records are parsed once and kept (memory, then disk) for the
-        vocabulary and scaling passes; the standardized vectors are kept
-        across the k-means iterations and the threshold pass.
+        The parsed records are kept (memory, then disk) until they are
+        standardized vectors; one copy of those then serves all iterations and
+        the threshold pass.
         """
         fields = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS]
         kept = clustering.persisted(records.select(*keys, *fields))
         vectors = None
         try:
             vocab = CategoryVocabulary.fit(kept)
-            raw = cls.encode(kept, vocab)
+            raw = vocab.one_hot(kept, "_raw")
             scaler = Standardizer.fit(raw, "_raw", 19 + vocab.width())
             vectors = clustering.persisted(
-                raw.select(*keys, scaler.apply("_raw").alias("features")))
+                raw.select(*keys, array_to_vector(scaler.apply("_raw")).alias("features")))
+            vectors.count()
+            kept.unpersist()
             model = clustering.fit_kmeans(vectors, "features", k, tol, max_iter, seed)
             scored = clustering.score_with_model(model, vectors, "features")
             # The ``top`` farthest rows hold the threshold and all beyond it.
@@ -69,7 +68,7 @@ class AnomalyDetector:
         return cls(vocab, scaler, model, threshold, flagged if keys else None)
 
     def features(self, records: DataFrame) -> DataFrame:
-        raw = self.encode(records, self.vocabulary)
+        raw = self.vocabulary.one_hot(records, "_raw")
         return raw.select("*", self.scaler.apply("_raw").alias("features")).drop("_raw")
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ class AnomalyDetector:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/kmeans")
-        meta = json.dumps({"vocabulary": self.vocabulary.values,
-                           "means": self.scaler.means, "stddevs": self.scaler.stddevs,
+        self.vocabulary.table.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        meta = json.dumps({"means": self.scaler.means, "stddevs": self.scaler.stddevs,
                            "threshold": self.threshold})
         spark.createDataFrame([(meta,)], "value string").write.mode("overwrite").text(
             f"{path}/meta")
@@ -94,6 +93,6 @@ class AnomalyDetector:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AnomalyDetector:
         meta = json.loads(spark.read.text(f"{path}/meta").first().value)
-        return cls(CategoryVocabulary(meta["vocabulary"]),
+        return cls(CategoryVocabulary.of(spark.read.parquet(f"{path}/vocabulary")),
                    Standardizer(meta["means"], meta["stddevs"]),
                    KMeansModel.load(f"{path}/kmeans"), meta["threshold"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from quarry.functions.records import (
 from quarry.models import clustering
 from quarry.models.anomaly import AnomalyDetector
 from quarry.models.features import (
-    CategoryVocabulary, Standardizer, numeric_features, one_hot_features, vocabulary_table)
+    CategoryVocabulary, Standardizer, numeric_features, vocabulary_table)
 from quarry.models.labels import LabelClassifier
 from quarry.operators.aggregates import value_counts
 from quarry.operators.ranking import global_positions
@@ -117,7 +117,7 @@ def numeric_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(records: DataFrame) -> tuple[DataFrame, CategoryVocabulary]:
     vocab = CategoryVocabulary.fit(records)
-    return records.select("*", one_hot_features(vocab).alias("features")), vocab
+    return vocab.one_hot(records), vocab
 
 
 def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +148,9 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------- centres built per label
 def label_centres(records: DataFrame) -> list[list[float]]:
     """The mean numeric vector of each label, in label code-point order."""
-    means = (records.groupBy("label")
-             .agg(*[F.avg(n).alias(n) for n in ["duration", *CONN_NUMERIC_FIELDS]]))
-    # One bounded job: at most MAX + 1 rows ever reach the driver.
-    rows = means.orderBy("label").limit(clustering.MAX_CONSTANT_CENTRES + 1).collect()
-    if len(rows) > clustering.MAX_CONSTANT_CENTRES:
-        raise ValueError("too many labels to build one centre per label")
-    return [[r[n] for n in ["duration", *CONN_NUMERIC_FIELDS]] for r in rows]
+    fields = ["duration", *CONN_NUMERIC_FIELDS]
+    means = records.groupBy("label").agg(*[F.avg(n).alias(n) for n in fields])
+    return [[r[n] for n in fields] for r in means.orderBy("label").collect()]  # 19 numbers a label
 
 
 def label_centre_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +235,10 @@ def kmeans_centres(spark: SparkSession, data_dir: str, k: int = ANOMALY_K,
     of records nearest to each; saved with the scaling and vocabulary."""
     records = valid_connections(conn_lines(spark, data_dir))
     vectors, scaler, vocab = standardized(records)
-    vectors = clustering.persisted(vectors.select("features"))
+    vectors = clustering.persisted(vectors.select(array_to_vector("features").alias("features")))
     try:
         model = clustering.fit_kmeans(vectors, "features", k, tol)
-        sizes = (model.setFeaturesCol("_vec").setPredictionCol("cluster")
-                 .transform(vectors.select(array_to_vector("features").alias("_vec")))
+        sizes = (clustering.nearest_cluster(model, vectors, "features")
                  .groupBy("cluster").agg(F.count(F.lit(1)).alias("size")))
         table = clustering.centres_table(spark, clustering.centres(model))
         out = table.join(sizes, "cluster", "left").select(
@@ -263,14 +258,13 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, k: int = 10,
     each line with probability ``fraction`` and write ``cluster,f1..f19``
     text lines to a new folder; returns the written lines."""
     records = valid_connections(conn_lines(spark, data_dir))
-    vectors = clustering.persisted(records.select(numeric_features().alias("features")))
+    vectors = clustering.persisted(records.select(array_to_vector(numeric_features()).alias("features")))
     try:
         model = clustering.fit_kmeans(vectors, "features", k, 1e-4)
         sample = vectors.sample(False, fraction, seed)
-        scored = (model.setFeaturesCol("_vec").setPredictionCol("cluster")
-                  .transform(sample.withColumn("_vec", array_to_vector("features"))))
+        scored = clustering.nearest_cluster(model, sample, "features")
         text = scored.select(F.concat_ws(",", F.col("cluster").cast("string"),
-                                         F.array_join(F.col("features").cast("array<string>"), ","))
+                                         F.array_join(vector_to_array("features").cast("array<string>"), ","))
                              .alias("text"))
         out_path = path or fresh_dir(spark, "exports", "connection_sample")
         write_text_lines(text, F.col("text"), out_path)
@@ -305,7 +299,7 @@ def k_sweep_raw_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance for k = 5..30 (MLlib defaults) and k = 30..100 step 10
     (tolerance 1e-4) on the raw numeric vectors."""
     records = valid_connections(conn_lines(spark, data_dir))
-    vectors = clustering.persisted(records.select(numeric_features().alias("features")))
+    vectors = clustering.persisted(records.select(array_to_vector(numeric_features()).alias("features")))
     default_tol = KMeans().getTol()
     try:
         rows = [(k, default_tol, s) for k, s in sweep(vectors, range(5, 31, 5), None)]
@@ -320,7 +314,7 @@ def k_sweep_standardized_numeric(spark: SparkSession, data_dir: str) -> DataFram
     records = valid_connections(conn_lines(spark, data_dir))
     raw = records.select(numeric_features().alias("features"))
     scaler = Standardizer.fit(raw, "features", 19)
-    vectors = clustering.persisted(raw.select(scaler.apply("features").alias("features")))
+    vectors = clustering.persisted(raw.select(array_to_vector(scaler.apply("features")).alias("features")))
     try:
         rows = sweep(vectors, range(60, 121, 10), 1e-6)
     finally:
@@ -331,7 +325,7 @@ def k_sweep_standardized_numeric(spark: SparkSession, data_dir: str) -> DataFram
 def _onehot_sweep(spark: SparkSession, data_dir: str, labels: bool) -> DataFrame:
     records = valid_connections(conn_lines(spark, data_dir))
     vectors, _, _ = standardized(records)
-    vectors = clustering.persisted(vectors.select("label", "features"))
+    vectors = clustering.persisted(vectors.select("label", array_to_vector("features").alias("features")))
     try:
         rows = sweep(vectors, range(80, 161, 10), 1e-6, labels)
     finally:

@@ -1,6 +1,9 @@
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quarry.models import clustering
@@ -46,14 +49,67 @@ def test_threshold_rule_counts(spark):
 
 
 def test_unseen_category_fails(spark):
-    from quarry.models.features import CategoryVocabulary, one_hot_features
+    from quarry.models.features import CategoryVocabulary
     train = spark.createDataFrame([("tcp", "http", "SF")], "protocol string, service string, state string")
     vocab = CategoryVocabulary.fit(train)
     new = spark.createDataFrame([(1.0, "udp", "http", "SF", *([0.0] * 18))],
                                 "duration double, protocol string, service string, state string, "
                                 + ", ".join(f"{n} double" for n in conn.CONN_NUMERIC_FIELDS))
     with pytest.raises(Exception):
-        new.select(one_hot_features(vocab)).collect()
+        vocab.one_hot(new).collect()
+    known = vocab.one_hot(new.withColumn("protocol", F.lit("tcp"))).first()
+    assert known.features == [1.0] * 4 + [0.0] * 18 and known.protocol == "tcp"
+
+
+def made_up_records(spark, n, label="'normal.'"):
+    """Records of which each has a service of its own."""
+    numbers = [f"double(id % 7 + {i}) AS {name}" for i, name in enumerate(["duration", *conn.CONN_NUMERIC_FIELDS])]
+    return spark.range(n).selectExpr("'tcp' AS protocol", "printf('s%06d', id) AS service", "'SF' AS state",
+                                     f"{label} AS label", *numbers)
+
+
+def test_one_hot_vectors_of_more_than_100_000_categories(spark):
+    from quarry.models.features import CategoryVocabulary, Standardizer
+    records = made_up_records(spark, 120_000)
+    vocab = CategoryVocabulary.fit(records)
+    assert vocab.width() == 120_002
+    vectors = vocab.one_hot(records.where("service in ('s000000', 's119999', 's000777')"))
+    found = {r.service: r.features for r in vectors.collect()}
+    for place, service in ((0, "s000000"), (777, "s000777"), (119_999, "s119999")):
+        vector = found[service]
+        assert len(vector) == 120_021 and vector[1] == vector[2 + place] == 1.0
+        assert sum(vector[1:-18]) == 3.0
+    scaled = vectors.select(Standardizer.fit(vectors, "features", 120_021).apply("features").alias("z")).first().z
+    assert len(scaled) == 120_021 and max(map(abs, scaled)) < 3
+
+
+def test_nearest_of_more_than_10_000_label_centres(spark):
+    records = made_up_records(spark, 10_500, "printf('l%05d', id)").withColumn(
+        "src_bytes", F.substring("label", 2, 5).cast("double"))
+    fields = ["duration", *conn.CONN_NUMERIC_FIELDS]
+    asked = records.where("label in ('l00000', 'l05000', 'l10499')").withColumn("src_bytes", F.col("src_bytes") + 0.25)
+    found = clustering.score_with_centres(asked.coalesce(1), fields, conn.label_centres(records)).collect()
+    assert {(r.label, r.cluster, r.distance) for r in found} == {
+        ("l00000", 0, 0.25), ("l05000", 5000, 0.25), ("l10499", 10_499, 0.25)}
+
+
+@pytest.mark.parametrize("labels", [False, True])
+def test_sweep_scores_every_k_like_plain_numpy(spark, sf001, labels):
+    records = conn.valid_connections(conn.conn_lines(spark, sf001))
+    vectors = clustering.persisted(records.select(
+        "label", array_to_vector(conn.numeric_features()).alias("features")))
+    points = vectors.collect()
+    table = np.array([p.features.toArray() for p in points])
+    for k, score in conn.sweep(vectors, [2, 5], 1e-4, labels):
+        centres = np.array(clustering.centres(clustering.fit_kmeans(vectors, "features", k, 1e-4)))
+        gaps = np.sqrt(((table[:, None] - centres) ** 2).sum(axis=2))
+        want = gaps.min(axis=1).mean()
+        if labels:
+            pairs = Counter((c, p.label) for c, p in zip(gaps.argmin(axis=1).tolist(), points))
+            sizes = Counter(gaps.argmin(axis=1).tolist())
+            want = -sum(n * math.log(n / sizes[c]) for (c, _), n in pairs.items()) / len(points)
+        assert math.isclose(score, want, rel_tol=1e-6)
+    vectors.unpersist()
 
 
 def test_standardize_constant_column(spark):
