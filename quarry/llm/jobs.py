@@ -90,7 +90,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where("toxic is not null")
     held_out = _remainder(4) == 2
-    labelled = lookup_join(documents, labels.where(~held_out).dropDuplicates(["doc_id"]), ["doc_id"], "inner")
+    labelled = lookup_join(documents, labels.where(~held_out).dropDuplicates(["doc_id"]), ["doc_id"], "inner",
+                           toxicity.BROADCAST_LIMIT)
     scored = toxicity.score(toxicity.fit(labelled), documents)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -1,19 +1,17 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
 Two bigram models, one of toxic and one of ordinary documents, each give a
-text a log-likelihood.  Their difference per word, turned into a probability
-by a logistic curve, is the score.  What the discounts take from the counts of
-a class goes in equal parts to all that both classes have seen: words, or words
-after the same first word, where each class favours the words it favours
-anyway.  So a word or pair seen once says little.  A pair that neither class
-has seen says what its second word says.
-
-Most words of a toxic text are ordinary, and their small differences add up to
-its topic and language.  The curve therefore also sees how far strongly toxic
-words and pairs stand out above ``MARGIN``.
-
-All words and pairs are counted, whatever their number.  Counts and ratios are
-tables keyed by 64-bit hashes, and texts are joined to them.
+text a log-likelihood.  What discounting takes from the pairs of a class goes
+to a backoff that both share: the pairs of both classes together, and below
+them how many different words precede a word.  Each class leans in it towards
+the words it uses more by itself.  A pair seen once so says little, even after a
+word that only one class knows, and an unseen pair says what its second word says.
+
+The mean ratio per word and what exceeds ``MARGIN``, where toxic words stand
+out, are turned into a probability by a logistic curve.
+
+The models are fitted on a bounded number of labelled documents, of which every
+word and pair is counted.  They reach every task, so texts are scored in place.
 """
 
 from __future__ import annotations
@@ -23,18 +21,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import logistic
-from quarry.llm.storage import stored
+from quarry.llm.storage import bound_batches, stored
 from quarry.llm.words import hashed_rows
-from quarry.operators.joins import lookup_join
 
 BATCH_BYTES = 2 << 20
 BROADCAST_LIMIT = 32 << 20
-COMMON = 1 << 18   # most frequent words and pairs, looked up without a join
-MARGIN = 2.0       # log-likelihood ratio of strongly toxic words and pairs
+MARGIN = 2.0       # log-likelihood ratio of strongly toxic words
+FOLDS = 5          # parts of the labelled texts, each judged by the others for the curve
 TURN = 21          # bits by which a pair's first word is rotated in its key
 
 
@@ -49,15 +46,9 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ word
 
 
-def _pair_key() -> Column:
-    """``_pair_keys`` of the columns ``before`` and ``word``."""
-    turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN))
-    return turned.bitwiseXOR(F.col("word"))
-
-
 def count_pairs(labelled: DataFrame) -> DataFrame:
-    """Store how often each word follows each other one (0: the start) in
-    ``toxic`` and in ``ordinary`` texts."""
+    """How often each word follows each other one (0: the start) in ``toxic``
+    and in ``ordinary`` texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch.column(1).to_numpy(zero_copy_only=False) == 1
@@ -77,178 +68,151 @@ def count_pairs(labelled: DataFrame) -> DataFrame:
 
     counted = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(
         count, "before bigint, word bigint, toxic bigint, ordinary bigint")
-    return stored(counted.groupBy("before", "word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "pair-counts")
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """Kneser-Ney discounts of toxic and ordinary counts, from the numbers of
-    things seen once and twice."""
-    found = counts.agg(*[F.count_if(F.col(name) == n) for name in ("toxic", "ordinary") for n in (1, 2)]).first()
-    return [once / (once + 2 * twice) if once else 0.5 for once, twice in zip(found[::2], found[1::2])]
-
-
-def _word_ratios(pairs: DataFrame) -> DataFrame | None:
-    """``ratio`` (log-likelihood, toxic over ordinary) of every word.  None if
-    a class has no words."""
-    words = stored(pairs.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-counts")
-    toxic, ordinary, distinct, *kinds = words.agg(
-        F.sum("toxic"), F.sum("ordinary"), F.count(F.lit(1)),
-        F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0)).first()
-    if not toxic or not ordinary:
-        return None
-    chance = [(F.greatest(F.col(name) - cut, F.lit(0.0)) + cut * kind / distinct) / float(total)
-              for name, cut, kind, total in zip(("toxic", "ordinary"), _discounts(words), kinds, (toxic, ordinary))]
-    return stored(words.select("word", (F.col("toxic") + F.col("ordinary")).alias("seen"),
-                               F.log(chance[0] / chance[1]).alias("ratio")), "word-ratios")
-
-
-def _pair_ratios(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Every pair with the ``ratio`` of its second word given the first, and
-    ``alone``, that of the second word by itself."""
-    contexts = stored(pairs.groupBy("before").agg(
-        F.sum("toxic").alias("toxic_total"), F.sum("ordinary").alias("ordinary_total"),
-        F.count_if(F.col("toxic") > 0).alias("toxic_kinds"),
-        F.count_if(F.col("ordinary") > 0).alias("ordinary_kinds"),
-        F.count(F.lit(1)).alias("kinds")), "contexts")
-    joined = lookup_join(pairs, contexts, ["before"], "inner", BROADCAST_LIMIT)
-    joined = lookup_join(joined, words.select("word", F.col("ratio").alias("alone")), ["word"],
-                         "inner", BROADCAST_LIMIT)
-    seen = F.col("toxic") + F.col("ordinary")
-    chance = []
-    for name, own, sign in zip(("toxic", "ordinary"), _discounts(pairs), (0.5, -0.5)):
-        fallback = F.exp(sign * F.col("alone")) / F.col("kinds")
-        total = F.col(f"{name}_total")
-        chance.append(F.when(total == 0, fallback).otherwise(
-            (F.greatest(F.col(name) - own, F.lit(0.0)) + own * F.col(f"{name}_kinds") * fallback)
-            / F.greatest(total, F.lit(1))))
-    return joined.select("before", "word", seen.alias("seen"), "alone", F.log(chance[0] / chance[1]).alias("ratio"))
+    return counted.groupBy("before", "word").agg(
+        *[F.sum(name).cast("int").alias(name) for name in ("toxic", "ordinary")])
+
+
+def _discount(counts: np.ndarray) -> float:
+    """The Kneser-Ney discount, from the numbers of things seen once and twice."""
+    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return once / (once + 2 * twice) if once else 0.5
 
 
 @dataclass
-class ToxicityModel:
-    """``ratios``: for the key of every word its log-likelihood ratio and
-    excess over the margin, and for that of every pair what it adds to those of
-    its second word.  ``common``: the most frequent of them, sorted by key.
-    ``curve``: weights of the logistic curve."""
+class Ratios:
+    """Log-likelihood ratios, toxic over ordinary.  ``pairs``: keys in order and
+    the ratio of the second word after the first.  ``words``: hashes in order
+    and the ratio of each by itself."""
+
+    pairs: tuple[np.ndarray, np.ndarray]
+    words: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def of(cls, before: np.ndarray, word: np.ndarray, counts: tuple[np.ndarray, np.ndarray]) -> Ratios:
+        """From distinct pairs with their toxic and ordinary counts, each class
+        with one at least."""
+        words, second = np.unique(word, return_inverse=True)
+        _, first = np.unique(before, return_inverse=True)
+        single = []
+        for seen in counts:
+            own = np.bincount(second, seen)
+            cut = _discount(own)
+            single.append((np.maximum(own - cut, 0) + cut * np.count_nonzero(own) / len(words)) / own.sum())
+        alone = np.log(single[0] / single[1])
+
+        both = counts[0] + counts[1]
+        cut, preceding = _discount(both), np.bincount(second) / len(word)
+        shared = ((np.maximum(both - cut, 0) + cut * np.bincount(first)[first] * preceding[second])
+                  / np.bincount(first, both)[first])
+        after = []
+        for seen, sign in zip(counts, (0.5, -0.5)):
+            cut, total = _discount(seen), np.bincount(first, seen)[first]
+            backoff = shared * np.exp(sign * alone[second])
+            kinds = np.bincount(first, seen > 0)[first]
+            after.append(np.where(total > 0, (np.maximum(seen - cut, 0) + cut * kinds * backoff)
+                                  / np.maximum(total, 1), backoff))
+        keys = _pair_keys(before, word)
+        order = np.argsort(keys)
+        return cls((keys[order], np.log(after[0] / after[1])[order].astype(np.float32)),
+                   (words, alone.astype(np.float32)))
+
+    def look_up(self, word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ratio of every word of some texts after the one before it.  A
+        word that neither class has seen says nothing."""
+        found = np.zeros(len(word), np.float32)
+        for keys, (known, ratios) in ((word, self.words), (_pair_keys(_before(word, bounds), word), self.pairs)):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            found = np.where(known[at] == keys, ratios[at], found)
+        return found
+
+
+def _evidence(ratios: Ratios, column: pa.Array) -> Iterator[np.ndarray]:
+    """Inputs of the logistic curve for each text: one, the logarithms of its
+    words' excess over the margin, summed and per 100 words, and the mean ratio."""
+    for _, _, word, bounds in hashed_rows(column, BATCH_BYTES):
+        size = np.diff(bounds)
+        found = ratios.look_up(word, bounds) if len(word) else np.zeros(0)
+        own, words = np.repeat(np.arange(len(size)), size), np.maximum(size, 1)
+        excess = np.bincount(own, np.maximum(found - MARGIN, 0), len(size))
+        yield np.stack([np.ones(len(size)), np.log1p(excess), np.log1p(100 * excess / words),
+                        np.bincount(own, found, len(size)) / words], axis=1)
+
+
+def _curve(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Weights of the logistic curve, fitted on inputs of equal spread."""
+    centre, spread = inputs[:, 1:].mean(axis=0), inputs[:, 1:].std(axis=0) + 1e-9
+    weights = logistic.fit(np.column_stack([inputs[:, 0], (inputs[:, 1:] - centre) / spread]), truth)
+    slopes = weights[1:] / spread
+    return np.append(weights[0] - slopes @ centre, slopes)
+
 
-    ratios: DataFrame
-    common: tuple[np.ndarray, np.ndarray]
+@dataclass
+class ToxicityModel:
+    ratios: Ratios
     curve: np.ndarray
 
 
-def _excess(ratio: str) -> Column:
-    return F.greatest(F.col(ratio) - MARGIN, F.lit(0.0))
+def _pooled(parts: list[pa.Table]) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs of several tables of counts, with the sums of these."""
+    table = pa.concat_tables(parts)
+    before, word = (table.column(name).to_numpy().view(np.uint64) for name in ("before", "word"))
+    order = np.argsort(_pair_keys(before, word), kind="stable")
+    before, word = before[order], word[order]
+    begin = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(word) != 0))[:len(word)])
+    toxic, ordinary = (np.add.reduceat(table.column(name).to_numpy()[order], begin) if len(begin)
+                       else np.zeros(0, np.int32) for name in ("toxic", "ordinary"))
+    return before[begin], word[begin], (toxic, ordinary)
 
 
-def _common(ratios: DataFrame) -> tuple[DataFrame, tuple[np.ndarray, np.ndarray]]:
-    """Split off the most frequent keys, at most ``COMMON``."""
-    level = F.floor(F.log2("seen") * 4)
-    least, total = None, 0
-    for row in sorted(ratios.groupBy(level.alias("level")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > COMMON:
-            break
-        least = row["level"]
-    if least is None:
-        return ratios, (np.zeros(0, np.uint64), np.zeros((0, 2)))
-    found = ratios.where(level >= least).select("key", "ratio", "excess").toArrow()
-    keys = found.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    values = np.stack([found.column(n).to_numpy() for n in ("ratio", "excess")], axis=1)
-    return ratios.where(level < least), (keys[order], values[order])
+def _ratios(parts: list[pa.Table]) -> Ratios | None:
+    """None if a class has no words."""
+    before, word, counts = _pooled(parts)
+    return Ratios.of(before, word, counts) if all(seen.any() for seen in counts) else None
 
 
-def fit(labelled: DataFrame, calibration_rows: int = 20_000) -> ToxicityModel | None:
-    """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1); other
-    labels are left out.  None if a class is missing.
+def _inputs(ratios: Ratios, labelled: DataFrame) -> np.ndarray:
+    """The label of every row and the inputs that the curve gets for it."""
+    shared = labelled.sparkSession.sparkContext.broadcast(ratios)
 
-    Nine tenths of the rows are counted, all of them whatever their number.
-    Of the rest about ``calibration_rows`` texts, drawn by a hash, fix the
-    logistic curve; only three numbers of each reach the driver.
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros((0, 4)), *_evidence(shared.value, batch.column(0))])
+            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, found.T)],
+                                             names=["label", "one", "excess", "share", "mean"])
+
+    found = labelled.select("text", "toxic").mapInArrow(
+        measure, "label int, one double, excess double, share double, mean double").toArrow()
+    return np.stack([column.to_numpy().astype(float) for column in found.columns], axis=1)
+
+
+def fit(labelled: DataFrame, max_rows: int = 6_000) -> ToxicityModel | None:
+    """Learn from rows with ``text`` and ``toxic`` (0 or 1); other labels are
+    left out.  None if a class is missing.
+
+    About ``max_rows`` documents, drawn by a hash of their text, are counted
+    with all their words and pairs.  The logistic curve is fitted on the same
+    documents, each judged by counts of the other parts of ``FOLDS``; equal
+    texts are in one part, so none is judged by its own copy.
     """
     labelled = labelled.where("toxic in (0, 1)")
-    apart = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(10)) == 0
-    pairs = count_pairs(labelled.where(~apart))
-    words = _word_ratios(pairs)
-    if words is None:
+    share = min(1.0, max_rows / max(labelled.count(), 1))
+    place = F.pmod(F.xxhash64("text", F.lit(9)), F.lit(1 << 30))
+    sample = stored(labelled.where(place < int(share * (1 << 30))).select(
+        F.col("text").cast("string"), F.col("toxic").cast("int"), (place % FOLDS).alias("fold")), "labelled-texts")
+    folds = [sample.where(F.col("fold") == fold) for fold in range(FOLDS)]
+    parts = [count_pairs(fold).toArrow() for fold in folds]
+    ratios = _ratios(parts)
+    if ratios is None:
         return None
-    single = words.select(F.col("word").alias("key"), "seen", F.col("ratio").cast("float").alias("ratio"),
-                          _excess("ratio").cast("float").alias("excess"))
-    double = _pair_ratios(pairs, words).select(
-        _pair_key().alias("key"), "seen", (F.col("ratio") - F.col("alone")).cast("float").alias("ratio"),
-        (_excess("ratio") - _excess("alone")).cast("float").alias("excess"))
-    model = ToxicityModel(*_common(stored(single.unionByName(double), "ratios")), np.zeros(4))
-    model.curve = _calibrate(model, labelled.where(apart), calibration_rows)
-    return model
-
-
-def evidence(model: ToxicityModel, documents: DataFrame, label: str = "null") -> DataFrame:
-    """Of each row: ``doc_id``, the value of ``label``, the mean ``ratio`` and
-    ``excess`` per word, and the number of words as ``size``."""
-    common = documents.sparkSession.sparkContext.broadcast(model.common)
-    schema = ("row bigint, doc_id bigint, label int, key bigint, times int, ratio double, excess double, "
-              "size bigint")
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = common.value
-        for batch in batches:
-            for first, last, word, bounds in hashed_rows(batch.column(3), BATCH_BYTES):
-                size = np.diff(bounds)
-                own = np.tile(np.repeat(np.arange(len(size)), size), 2)
-                keys = np.concatenate([word, _pair_keys(_before(word, bounds), word)])
-                sums = np.zeros((2, len(size)))
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                    found = known[at] == keys
-                    for place in (0, 1):
-                        sums[place] = np.bincount(own[found], values[at[found], place], len(size))
-                    own, keys = own[~found], keys[~found]
-                # The others, each once per text, are left to the join.
-                order = np.lexsort((keys, own))
-                own, keys = own[order], keys[order]
-                begin = np.flatnonzero(np.append(True, (np.diff(own) != 0) | (np.diff(keys) != 0))[:len(own)])
-                times = np.diff(begin, append=len(own))
-                rows = batch.column(0).slice(first, last - first)
-                numbers = rows.to_numpy()
-                rest = len(begin)
-                pad = lambda values: pa.concat_arrays([values, pa.nulls(rest, values.type)])
-                # A text's sums travel under its own number, zero times.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([numbers, numbers[own[begin]]])),
-                     *(pad(batch.column(i).slice(first, last - first)) for i in (1, 2)),
-                     pa.array(np.concatenate([numbers, keys[begin].view(np.int64)])),
-                     pa.array(np.concatenate([np.zeros(len(size), np.int32), times.astype(np.int32)])),
-                     *(pad(pa.array(values)) for values in (*sums, size.astype(np.int64)))],
-                    names=["row", "doc_id", "label", "key", "times", "ratio", "excess", "size"])
-
-    asked = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
-        F.expr(label).cast("int").alias("label"), F.col("text").cast("string")).mapInArrow(look_up, schema)
-    rare = model.ratios.select("key", F.col("ratio").alias("_ratio"), F.col("excess").alias("_excess"))
-    joined = lookup_join(asked, rare, ["key"], "left", BROADCAST_LIMIT)
-    total = [F.sum(F.coalesce(F.col(name), F.lit(0.0)) + F.coalesce(F.col(f"_{name}") * F.col("times"), F.lit(0.0)))
-             for name in ("ratio", "excess")]
-    words = F.greatest(F.max("size"), F.lit(1))
-    return joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("label").alias("label"), (total[0] / words).alias("ratio"),
-        (total[1] / words).alias("excess"), F.max("size").alias("size")).drop("row")
-
-
-def _features() -> list[Column]:
-    """Inputs of the logistic curve.  The excess also enters scaled by the
-    square root of the length, which is how its noise shrinks."""
-    return [F.lit(1.0), F.col("ratio"), F.col("excess") * 10, F.col("excess") * F.sqrt("size")]
-
-
-def _calibrate(model: ToxicityModel, labelled: DataFrame, rows: int) -> np.ndarray:
-    share = min(1.0, rows / max(labelled.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(10)), F.lit(1 << 30)) < int(share * (1 << 30))
-    found = evidence(model, labelled.where(drawn), "toxic").select(
-        "label", *[f.alias(f"x{i}") for i, f in enumerate(_features())]).toArrow()
-    inputs = np.stack([found.column(f"x{i}").to_numpy() for i in range(4)], axis=1)
-    return logistic.fit(inputs, found.column("label").to_numpy().astype(float))
+    inputs = [np.zeros((0, 5))]
+    for number, fold in enumerate(folds):
+        others = _ratios(parts[:number] + parts[number + 1:])
+        if others is not None:
+            inputs.append(_inputs(others, fold))
+    found = np.concatenate(inputs)
+    if not len(found):     # too few rows to judge any by others: even odds at a ratio of zero
+        return ToxicityModel(ratios, np.array([0.0, 0.0, 0.0, 1.0]))
+    return ToxicityModel(ratios, _curve(found[:, 1:], found[:, 0]))
 
 
 def score(model: ToxicityModel | None, documents: DataFrame) -> DataFrame:
@@ -258,6 +222,14 @@ def score(model: ToxicityModel | None, documents: DataFrame) -> DataFrame:
     score is 0."""
     if model is None:
         return documents.select(F.col("doc_id").cast("bigint"), F.lit(0.0).alias("score"))
-    height = sum((f * float(w) for f, w in zip(_features(), model.curve)), F.lit(0.0))
-    return evidence(model, documents).select(
-        "doc_id", (1 / (1 + F.exp(-F.greatest(F.least(height, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
+    bound_batches(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros((0, 4)), *_evidence(shared.value.ratios, batch.column(1))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(logistic.curve(found @ shared.value.curve))], names=["doc_id", "score"])
+
+    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        judge, "doc_id bigint, score double")

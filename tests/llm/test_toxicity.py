@@ -1,4 +1,9 @@
+import math
 import random
+from collections import Counter
+
+import numpy as np
+import pytest
 
 from quarry.llm import toxicity
 from quarry.llm.jobs import document_toxicity
@@ -60,3 +65,47 @@ def test_words_seen_a_few_times_tell_the_classes_apart(spark):
                 for i in range(200) for kind in ("bad", "good")]
     bad, good, unknown = scores(spark, labelled, ["the bad7", "the good7", "the other"])
     assert bad > unknown > good
+
+
+def test_ratios_equal_plain_python():
+    """Kneser-Ney probabilities of made-up words, computed one by one."""
+    texts = [([1, 2, 1, 2, 1, 2, 1, 2, 3], 0), ([1, 3, 1, 3, 1, 3, 2], 1), ([4, 2, 4, 2, 4, 2, 6], 1), ([5], 0)]
+    pairs = {kind: Counter(p for t, k in texts if k == kind for p in zip([0, *t], t)) for kind in (0, 1)}
+    both = pairs[0] + pairs[1]
+    words = {w for _, w in both}
+
+    def cut(counts):
+        once, twice = (sum(n == times for n in counts.values()) for times in (1, 2))
+        return once / (once + 2 * twice) if once else 0.5
+
+    def alone(w):
+        chance = []
+        for kind in (1, 0):
+            own = Counter()
+            for (_, b), n in pairs[kind].items():
+                own[b] += n
+            chance.append((max(own[w] - cut(own), 0) + cut(own) * len(own) / len(words)) / sum(own.values()))
+        return math.log(chance[0] / chance[1])
+
+    def discounted(counts, v, w, backoff):
+        own = {b: n for (a, b), n in counts.items() if a == v}
+        if not own:
+            return backoff
+        return (max(own.get(w, 0) - cut(counts), 0) + cut(counts) * len(own) * backoff) / sum(own.values())
+
+    def ratio(v, w):
+        if w not in words:
+            return 0
+        if (v, w) not in both:
+            return alone(w)
+        shared = discounted(both, v, w, sum(b == w for _, b in both) / len(both))
+        bad, good = (discounted(pairs[k], v, w, shared * math.exp(lean * alone(w))) for k, lean in ((1, 0.5), (0, -0.5)))
+        return math.log(bad / good)
+
+    every = sorted(both)
+    before, second = (np.array(c, np.uint64) for c in zip(*every))
+    ratios = toxicity.Ratios.of(before, second, tuple(np.array([pairs[k][p] for p in every]) for k in (1, 0)))
+    asked = [[a, b] for a in (1, 2, 3, 4, 5, 6, 9) for b in (1, 2, 3, 4, 5, 6, 9)]
+    found = ratios.look_up(np.array(asked, np.uint64).ravel(), np.arange(0, 2 * len(asked) + 1, 2))
+    assert found.reshape(-1, 2).tolist() == [[pytest.approx(ratio(0, a), abs=1e-5), pytest.approx(ratio(a, b), abs=1e-5)]
+                                             for a, b in asked]
