@@ -182,6 +182,7 @@ def _inputs(ratios: Ratios, labelled: DataFrame) -> np.ndarray:
 
     found = labelled.select("text", "toxic").mapInArrow(
         measure, "label int, one double, excess double, share double, mean double").toArrow()
+    shared.destroy()    # else every task's machine keeps a copy of each part's ratios
     return np.stack([column.to_numpy().astype(float) for column in found.columns], axis=1)
 
 
