@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import fresh_dir
 
 ARROW_BYTES = 4 << 20   # rows handed to a Python worker at a time, one at least
+MOST_TASKS = 4096       # tasks that read a list of files
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -29,6 +30,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_file_a_task(files: DataFrame) -> DataFrame:
+    """The list of files ``files``, in order of its first column, with one
+    file to a partition, or a few of them beyond ``MOST_TASKS``.  The number is
+    explicit since adaptive execution would merge partitions of short names."""
+    return files.repartitionByRange(min(max(files.count(), 1), MOST_TASKS), files.columns[0])
+
+
 def open_output(uri: str) -> pa.NativeFile:
     """A new file at ``uri`` (local path, file://, hdfs://, s3://, ...)."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -1,50 +1,60 @@
 """Web archives (WARC 1.1): one gzip member per record.
 
 ``write_archives`` stores a page as a ``response`` record, or as a ``revisit``
-that points to the record with the same payload.  ``read_archives`` reads the
-files from start to end without holding one in memory: it inflates piece by
-piece, takes each record's length from its header and checks its digest.
+that names the page with the same payload.  ``read_archives`` reads these and
+other tools' archives from start to end, one record in memory at a time: it
+inflates piece by piece, takes each record's length from its header and checks
+its digests.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import open_input, open_output, stored
+from quarry.llm.storage import one_file_a_task, open_input, open_output, stored
 from quarry.operators.joins import lookup_join
 from quarry.session import fresh_dir
 
 READ_BYTES = 1 << 16
 ARCHIVE_BYTES = 256 << 20    # compressed size from which a new archive is begun
 BROADCAST_LIMIT = 32 * 1024 * 1024
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
+HTTP_END = re.compile(rb"\r?\n\r?\n")
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str,
-           refers_to: int | None = None) -> bytes:
-    """One compressed record.  The block is an HTTP response; a revisit has
-    its headers only, which still tell the payload's length."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, date: str,
+           refers_to: int | None = None, refers_to_url: str | None = None) -> bytes:
+    """One compressed record with an id of its own.  The block is an HTTP
+    response; a revisit has its headers only, which still tell the payload's
+    length, and names the page it repeats.  Pages are named in ``Page-ID`` and
+    ``Refers-To-Page-ID``, which other readers skip."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-            f"WARC-Payload-Digest: sha256:{digest}"]
-    if url is not None:
-        head.append("WARC-Target-URI: " + " ".join(url.split()))
+    head = {"WARC-Type": "response" if refers_to is None else "revisit",
+            "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date, "Page-ID": page_id,
+            "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}"}
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
-                 "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
-    head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
+        head |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                 "WARC-Refers-To-Target-URI": refers_to_url, "WARC-Refers-To-Date": date,
+                 "Refers-To-Page-ID": refers_to}
+    head |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    lines = [f"{name}: {' '.join(str(value).split())}" for name, value in head.items() if value is not None]
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress("\r\n".join(head).encode() + block + b"\r\n\r\n") + packer.flush()
+    return packer.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block
+                           + b"\r\n\r\n") + packer.flush()
 
 
 class _Inflated:
@@ -93,35 +103,86 @@ class _Inflated:
 
 
 def _headers(data: bytes) -> dict[str, str]:
-    lines = data.decode("utf-8").split("\r\n")[1:]
-    return {k.lower(): v for k, v in (line.split(": ", 1) for line in lines if line)}
+    """Header fields by lower-case name, after the first line; a line that
+    begins with a space continues the one before it."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", data.decode("utf-8", "replace")).splitlines()[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines if line)}
+
+
+def _length(headers: dict[str, str]) -> int | None:
+    value = headers.get("content-length", "")
+    return int(value) if re.fullmatch("[0-9]+", value) else None
+
+
+def _agrees(digest: str, data: bytes) -> bool:
+    """Whether ``algorithm:value``, in hex or base32, is the digest of
+    ``data``.  Algorithms not known here are taken on trust."""
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    found = hashlib.new(name, data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, joined.  Some tools join it themselves and keep
+    the header; such a body is returned as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(parts)
+        if body[end:end + 2] != b"\r\n":
+            break
+        parts.append(body[size.end():end])
+        at = end + 2
+    return body
+
+
+def _content(headers: dict[str, str], block: bytes) -> dict:
+    """``payload``, ``payload_bytes`` and ``digest`` of a record."""
+    http, body = {}, block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        end = HTTP_END.search(block)
+        at = end.end() if end else len(block)
+        http, body = _headers(block[:at]), block[at:]
+    expected = headers.get("warc-payload-digest", "")
+    if headers["warc-type"] == "revisit":
+        return {"payload": None, "payload_bytes": _length(http), "digest": expected.removeprefix("sha256:") or None}
+    payload = _unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    partial = "warc-truncated" in headers or "warc-segment-number" in headers
+    if not (partial or _agrees(expected, payload) or _agrees(expected, body)):
+        raise ValueError(f"payload digest differs in record {headers.get('warc-record-id')}")
+    return {"payload": payload, "payload_bytes": len(payload), "digest": hashlib.sha256(payload).hexdigest()}
 
 
 def read_records(file: BinaryIO) -> Iterator[dict]:
-    """The records of an archive in order, each with its headers, ``payload``
-    bytes (None for a revisit) and the payload's full length.  A payload whose
-    digest differs from the header fails."""
+    """The records of an archive in order, whatever tool wrote it: each with
+    its ``headers``, ``payload``, ``payload_bytes`` and ``digest``.
+
+    The payload of an HTTP message is its body, that of other records the
+    whole block.  A revisit has no payload; its length is null unless the
+    stored HTTP headers tell it, and its digest is the one of its header.
+    Otherwise ``digest`` is the payload's SHA-256.  A record without a type or
+    a valid length, one that does not end where its length says, and one whose
+    block or payload differs from a digest in its header raise an error.
+    """
     source = _Inflated(file)
     while (head := source.until(b"\r\n\r\n")) is not None:
         headers = _headers(head)
-        length = int(headers["content-length"])
-        http = source.until(b"\r\n\r\n") or b""
-        whole, body = hashlib.sha256(), []
-        for piece in source.pieces(length - len(http)):
-            whole.update(piece)
-            body.append(piece)
+        length = _length(headers)
+        if not head.startswith(b"WARC/") or length is None or "warc-type" not in headers:
+            raise ValueError(f"not a record header: {head[:200]!r}")
+        block = b"".join(source.pieces(length))
         if b"".join(source.pieces(4)) != b"\r\n\r\n":
             raise ValueError("record does not end where its length says")
-        digest = headers["warc-payload-digest"].removeprefix("sha256:")
-        revisit = headers["warc-type"] == "revisit"
-        if not revisit and whole.hexdigest() != digest:
-            raise ValueError(f"digest differs in record {headers['warc-record-id']}")
-        yield {"headers": headers, "payload": None if revisit else b"".join(body), "digest": digest,
-               "payload_bytes": int(_headers(http)["content-length"])}
+        if not _agrees(headers.get("warc-block-digest", ""), block):
+            raise ValueError(f"block digest differs in record {headers.get('warc-record-id')}")
+        yield {"headers": headers, **_content(headers, block)}
 
 
-def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
+def _page(number: str | None) -> int | None:
     return int(number) if number else None
 
 
@@ -132,17 +193,23 @@ def write_archives(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     Of pages with one payload of at least ``least_bytes`` the smallest
     ``page_id`` is the response that the others revisit; pages without an id
     and repeated rows of the response itself are responses.  A null html is an
-    empty payload.  Archives of tasks that did not finish are not listed.
+    empty payload, and an empty table gives no archives.  Records are dated
+    with the time of this call.  Archives of tasks that did not finish are not
+    listed.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = fresh_dir(pages.sparkSession, "archives")
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("body")
     rows = (pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), body)
             .select("*", F.sha2("body", 256).alias("digest")))
     first = stored(rows.where(F.octet_length("body") >= least_bytes).groupBy("digest")
-                   .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("digest", "first"), "repeated-payloads")
+                   .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"),
+                        F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("digest", F.col("first.page_id").alias("first"),
+                                          F.col("first.url").alias("first_url")), "repeated-payloads")
     rows = (lookup_join(rows, first, ["digest"], "left", BROADCAST_LIMIT)
-            .select("page_id", "url", "body", "digest", F.when(F.col("page_id") > F.col("first"), F.col("first"))))
+            .select("page_id", "url", "body", "digest", F.lit(date),
+                    F.when(F.col("page_id") > F.col("first"), F.col("first")), "first_url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, path, written, records = None, "", 0, 0
@@ -166,11 +233,12 @@ def write_archives(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records of the archives listed by ``path``: ``page_id``, ``url``,
-    ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` and
-    the ``payload`` itself (null for a revisit)."""
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("payload_digest", pa.string()),
+    """All records of the archives listed by ``path``, each archive read by a
+    task of its own: ``record_id``, ``page_id``, ``url``, ``record_type``,
+    ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload``.
+    Page numbers are null in archives of other tools."""
+    schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
+                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                         ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +249,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     for found in read_records(file):
                         head = found["headers"]
                         rows.append({
-                            "page_id": _page(head["warc-record-id"]), "url": head.get("warc-target-uri"),
-                            "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to")),
-                            "payload_digest": found["digest"], "payload_bytes": found["payload_bytes"],
-                            "payload": found["payload"]})
+                            "record_id": head.get("warc-record-id"), "page_id": _page(head.get("page-id")),
+                            "url": head.get("warc-target-uri"), "record_type": head["warc-type"],
+                            "refers_to": _page(head.get("refers-to-page-id")), "payload_digest": found["digest"],
+                            "payload_bytes": found["payload_bytes"], "payload": found["payload"]})
                         size += len(found["payload"] or b"")
                         if size >= 1 << 23 or len(rows) >= 10_000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -192,6 +260,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(
-        read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
-              "payload_bytes bigint, payload binary")
+    return one_file_a_task(archives.select("path")).mapInArrow(
+        read, "record_id string, page_id bigint, url string, record_type string, refers_to bigint, "
+              "payload_digest string, payload_bytes bigint, payload binary")
