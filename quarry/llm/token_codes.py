@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import open_input, open_output, stored
+from quarry.llm.storage import one_file_a_task, open_input, open_output, stored
 from quarry.llm.words import LOWER, row_slices, text_bytes
 from quarry.session import fresh_dir
 
@@ -323,7 +323,7 @@ def read_documents(files: DataFrame) -> DataFrame:
     integers."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for start, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 reader = TokenReader(path)
                 sums = [zlib.crc32(tokens.astype("<u4")) for _, tokens in reader.documents()]
                 yield pa.RecordBatch.from_arrays(
@@ -332,5 +332,5 @@ def read_documents(files: DataFrame) -> DataFrame:
                      pa.array(reader.sizes), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = stored(files.select("path", "start"), "token-file-list").repartition("path")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    listed = stored(files.select("start", "path"), "token-file-list")
+    return one_file_a_task(listed).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -1,12 +1,15 @@
 import os
 import zlib
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import jobs
-from quarry.llm.token_codes import DirectCodes, TokenReader, write_tokens
+from quarry.llm.token_codes import DirectCodes, TokenReader, read_documents, write_tokens
 
 
 def check(documents):
@@ -50,3 +53,12 @@ def test_single_tokens_of_a_file(documents):
     assert len(whole) == file.n_tokens
     for place in range(0, len(whole), 50_001):
         assert reader[place] == whole[place]
+
+
+def test_every_file_is_read_by_a_task_of_its_own(spark):
+    documents = spark.range(400).selectExpr("id doc_id", "'made up' text")
+    listed = [write_tokens(documents.where(f"doc_id % 8 = {i}"), os.path.join(os.environ["TOKENIZER_DIR"],
+                                                                            jobs.TOKENIZER), 1) for i in range(8)]
+    files = reduce(DataFrame.unionByName, [f.withColumn("start", F.lit(i)) for i, f in enumerate(listed)])
+    found = read_documents(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 400 and len({r.task for r in found}) == 8
