@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import lookup_join
+
 # monotonically_increasing_id() puts the partition id above bit 33.
 _ROW_BITS = 33
 
@@ -45,6 +47,25 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], out: str = "p
     return numbered.select(*df.columns, (F.col("_off") + local + 1).alias(out))
 
 
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``group`` up
+    to and with this one; ``order`` must be unique in a group.
+
+    Rows are range-partitioned by group and order and summed within their
+    partition, so a large group is spread over tasks.  What comes before a
+    partition is added from a table of one row per partition and group.
+    """
+    rows = (df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id())
+            .checkpoint())
+    keys = ["_pid", *group]
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+              .select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    own = F.sum(value).over(Window.partitionBy(*keys).orderBy(*order))
+    return (lookup_join(rows.withColumn(out, own), before, keys, "inner")
+            .select(*df.columns, (F.col(out) + F.col("_before")).alias(out)))
+
+
 def top_n(df: DataFrame, order: Sequence[Column | str], n: int, out: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` numbered 1..n.
 

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.records import (
@@ -24,7 +24,8 @@ from quarry.models.features import (
     CategoryVocabulary, Standardizer, numeric_features, vocabulary_table)
 from quarry.models.labels import LabelClassifier
 from quarry.operators.aggregates import value_counts
-from quarry.operators.ranking import global_positions
+from quarry.operators.joins import lookup_join
+from quarry.operators.ranking import global_positions, running_total
 from quarry.session import fresh_dir, shared_dir
 from quarry.sources.files import read_table, split_delimited_lines, write_text_lines
 
@@ -104,6 +105,53 @@ def protocol_byte_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ features
+def connection_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each capture's records depart from those of all other captures,
+    field by field."""
+    return drift_between_captures(valid_connections(conn_lines(spark, data_dir)))
+
+
+def drift_between_captures(records: DataFrame) -> DataFrame:
+    """``lines``, ``new_values`` (in no other capture) and ``drift`` per
+    capture and field, numbered from 1.
+
+    Drift compares the shares of the capture's lines with those of the others:
+    half their summed differences for a text field, the greatest difference of
+    the cumulative shares for a number.  It is null without other captures.
+
+    Lines are reduced to counts per value first.  A capture is then compared
+    at its own values alone.  Others' values only add their share to the sum,
+    and cumulative shares are farthest apart at one of the capture's values or
+    just before it.
+    """
+    fields = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS, "label"]
+    texts = {*CONN_CATEGORICAL_FIELDS, "label"}
+    values = [F.struct(F.lit(number).alias("field_no"), F.lit(name in texts).alias("is_text"),
+                       (F.col(name) if name in texts else F.lit("")).alias("text"),
+                       (F.lit(0.0) if name in texts else F.col(name)).alias("number"))
+              for number, name in enumerate(fields, 1)]
+    value = ["field_no", "number", "text"]
+    counts = (records.select("capture_file", F.explode(F.array(*values)).alias("v")).select("capture_file", "v.*")
+              .groupBy("capture_file", "is_text", *value).agg(F.count(F.lit(1)).alias("n")))
+    counts = running_total(counts, ["capture_file", "field_no"], ["number", "text"], "n", "up_to").checkpoint()
+    everywhere = counts.groupBy(*value).agg(F.sum("n").alias("all_n"), F.count(F.lit(1)).alias("captures"))
+    everywhere = running_total(everywhere, ["field_no"], ["number", "text"], "all_n", "all_up_to")
+    lines = counts.where("field_no = 1").groupBy("capture_file").agg(F.sum("n").alias("lines"))
+    total = lines.agg(F.sum("lines")).first()[0] or 0
+
+    def share(own: str, all_lines: str) -> tuple[Column, Column]:
+        return F.expr(f"({own}) / lines"), F.expr(f"(({all_lines}) - ({own})) / nullif({total} - lines, 0)")
+
+    own, other = share("n", "all_n")
+    at, other_at = share("up_to", "all_up_to")
+    below, other_below = share("up_to - n", "all_up_to - all_n")
+    return (lookup_join(counts.join(everywhere, value), lines, ["capture_file"], "inner")
+            .groupBy("capture_file", "field_no")
+            .agg(F.first("lines").alias("lines"), F.count_if(F.col("captures") == 1).alias("new_values"),
+                 F.when(F.first("is_text"), (F.sum(F.abs(own - other)) + 1 - F.sum(other)) / 2)
+                 .otherwise(F.max(F.greatest(F.abs(at - other_at), F.abs(below - other_below)))).alias("drift")))
+
+
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index 0.. of each distinct protocol, service and state value."""
     return vocabulary_table(valid_connections(conn_lines(spark, data_dir)))

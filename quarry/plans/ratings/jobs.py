@@ -7,6 +7,9 @@ a lookup join that broadcasts the catalogue only after measuring it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,6 +272,46 @@ def rating_model_holdout_error(spark: SparkSession, data_dir: str,
         F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"), "rmse")
 
 
+def rating_model_selection(spark: SparkSession, data_dir: str, cut: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Compare settings of the rating model by their error on ratings from
+    ``cut`` on.  The best one is fitted on all ratings and saved."""
+    results, _ = select_model(counted(spark, data_dir), cut, fresh_dir(spark, "models", "ratings_selected"))
+    return results
+
+
+def select_model(rated: DataFrame, cut: str, path: str, ranks: Sequence[int] = (10, 50),
+                 regularizations: Sequence[float] = (0.01, 0.1, 0.3)) -> tuple[DataFrame, recommend.RatingModel | None]:
+    """Fit each setting on the ratings before ``cut``, measure it on the later
+    ones, and save the best, fitted on all, to ``path``.
+
+    Returns a row per setting and the saved model.  Equal errors go to the
+    lower rank, then to the stronger regularization.  Without a later rating
+    of a user and an item seen before, nothing is chosen or saved.
+    """
+    spark = rated.sparkSession
+    rated = rated.checkpoint()
+    before = F.col("rated_at") < F.lit(cut).cast("timestamp_ntz")
+    train = rated.where(before)
+    later = (rated.where(~before).join(train.select("user_id").distinct(), "user_id", "left_semi")
+             .join(train.select("item_id").distinct(), "item_id", "left_semi").checkpoint())
+    scored = later.count()
+    found = []
+    for rank, regularization in product(ranks, regularizations):
+        error = None
+        if scored:
+            predicted = recommend.predict_pairs(recommend.fit_factors(train, rank, reg=regularization), later)
+            error = later.join(predicted, ["user_id", "item_id"]).agg(
+                F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+        found.append((rank, regularization, scored, error))
+    best, model = None, None
+    if scored:
+        best = min(found, key=lambda r: (r[3], r[0], -r[1]))
+        recommend.fit_factors(rated, best[0], reg=best[1]).save(path)
+        model = recommend.RatingModel.load(spark, path)
+    return spark.createDataFrame([(*row, row is best) for row in found],
+                                 "rank int, regularization double, scored bigint, rmse double, chosen boolean"), model
+
+
 def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` highest-predicted items with titles."""
     recs = recommend.recommend_top_k(fitted_model(spark, data_dir), k)

@@ -253,6 +253,44 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             .drop("visit"))
 
 
+def daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's daily figures, written to the shared folder in place of
+    those of the run before."""
+    path = shared_dir(spark, "tables", "daily_site_summary")
+    days = summarise_days(valid_records(access_lines(spark, data_dir)))
+    days.write.mode("overwrite").parquet(path)
+    return spark.read.schema(days.schema).parquet(path)
+
+
+def summarise_days(records: DataFrame) -> DataFrame:
+    """Hits, clients, visits, errors and bytes of each day, without re-shipped
+    records.  A visit ends with 30 silent minutes and counts on its first day.
+
+    Records are summed per client and half hour, which never holds a pause
+    that long.  Beside its neighbours in time, each sum tells whether a client
+    is new or new on that day and whether a visit begins or ends with it.
+    """
+    halves = (records.select(*ACCESS_RECORD_FIELDS).distinct()
+              .select("ip", "response_code", "bytes", date_time_ntz("date_time").alias("at"))
+              .where("at is not null")
+              .groupBy("ip", F.to_date("at").alias("day"), F.hour("at").alias("hour"), (F.minute("at") >= 30).alias("late"))
+              .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("hits"),
+                   F.count_if(F.col("response_code").between(400, 599)).alias("errors"), F.sum("bytes").alias("bytes")))
+    order = Window.partitionBy("ip").orderBy("first")
+    pause = F.expr("interval 30 minutes")
+    begins = F.coalesce(F.col("first") > F.lag("last").over(order) + pause, F.lit(True))
+    ends = F.coalesce(F.lead("first").over(order) > F.col("last") + pause, F.lit(True))
+    before = F.lag("day").over(order)
+    return (halves.select("*", begins.alias("begins"), ends.alias("ends"), before.alias("day_before"))
+            .groupBy("day")
+            .agg(F.sum("hits").alias("hits"),
+                 F.count_if(~F.col("day").eqNullSafe(F.col("day_before"))).alias("clients"),
+                 F.count_if(F.col("day_before").isNull()).alias("new_clients"),
+                 F.count_if("begins").alias("visits"),
+                 F.count_if(F.expr("begins and ends and hits = 1")).alias("bounces"),
+                 F.sum("errors").alias("errors"), F.sum("bytes").alias("total_bytes")))
+
+
 def open_sessions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many client sessions are open in each minute, silent ones left out."""
     return concurrent_sessions(client_sessions(spark, data_dir))

@@ -14,7 +14,7 @@ from tests.oracle import assert_same
 
 EXACT = ["connection_record_parse", "connection_line_quarantine", "connection_csv_scan",
          "label_frequency_report", "service_label_matrix", "protocol_byte_stats",
-         "category_vocabulary", "numeric_feature_vectors", "one_hot_vectors",
+         "connection_drift_report", "category_vocabulary", "numeric_feature_vectors", "one_hot_vectors",
          "feature_scaling_stats", "feature_standardization", "nearest_centre_assignment",
          "cluster_label_counts", "mean_distance_score", "cluster_entropy_score",
          "anomaly_threshold_scoring"]
@@ -28,6 +28,14 @@ def test_matches_reference_sql(spark, name, data, request):
     assert assert_same(df, data_dir, load_sql("quarry.plans.connections", name)) > 0
 
 
+def test_a_lone_capture_has_no_drift(spark, sf001):
+    lines = conn.conn_lines(spark, sf001).withColumn("capture_file", F.lit("only"))
+    found = conn.drift_between_captures(conn.valid_connections(lines)).collect()
+    assert sorted(r.field_no for r in found) == list(range(1, 24))
+    assert all(r.drift is None and r.new_values > 0 for r in found)
+    assert conn.drift_between_captures(conn.valid_connections(lines.limit(0))).count() == 0
+
+
 def test_mean_distance_and_entropy_examples(spark):
     pts = spark.createDataFrame([([3.0, 4.0], "a"), ([0.0, 0.0], "a")], "features array<double>, label string")
     scored = clustering.score_with_centres(pts, "features", [[0.0, 0.0]])

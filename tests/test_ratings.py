@@ -122,6 +122,46 @@ def test_holdout_error_laws(spark, sf001):
     assert {(r.split, r.scored, r.rmse) for r in early} == {("train", 0, None), ("test", 0, None)}
 
 
+def test_model_selection(spark, sf001, scratch_dir):
+    rated = ratings.counted(spark, sf001)
+    results, model = ratings.select_model(rated, "2026-07-01 00:00:00", scratch_dir + "/selected", (2, 10), (0.01, 0.3))
+    rows = results.collect()
+    assert [(r.rank, r.regularization) for r in rows] == [(2, 0.01), (2, 0.3), (10, 0.01), (10, 0.3)]
+    pairs = [(r.user_id, r.item_id, str(r.rated_at) < "2026-07-01") for r in rated.collect()]
+    users, items = {u for u, _, early in pairs if early}, {i for _, i, early in pairs if early}
+    assert {r.scored for r in rows} == {sum(not early and u in users and i in items for u, i, early in pairs)}
+    best, = [r for r in rows if r.chosen]
+    assert best.rmse == min(r.rmse for r in rows) > 0
+    again = recommend.RatingModel.load(spark, scratch_dir + "/selected")
+    assert model.als.rank == again.als.rank == best.rank
+    assert again.itemFactors.count() == len({i for _, i, _ in pairs})
+
+
+@pytest.mark.parametrize("cut", ["1970-01-01 00:00:00", "2100-01-01 00:00:00"])
+def test_nothing_is_chosen_without_later_ratings(spark, sf001, cut):
+    rows = ratings.rating_model_selection(spark, sf001, cut).collect()
+    assert len(rows) == 6 and {(r.scored, r.rmse, r.chosen) for r in rows} == {(0, None, False)}
+
+
+def test_map_at_k_is_the_mean_over_users(spark, sf001):
+    row, = ratings.recommendation_map_at_k(spark, sf001).collect()
+    latest = ratings.counted(spark, sf001)
+    lists, liked = {}, {}
+    for r in recommend.recommend_top_k(recommend.fit_factors(latest), 10).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r.item_id)
+    for r in latest.collect():
+        liked.setdefault(r.user_id, set()).update([r.item_id] if r.rating >= 4 else [])
+    scores = []
+    for user, own in liked.items():
+        hits, score = 0, 0.0
+        for place, item in enumerate(lists[user], 1):
+            if item in own:
+                hits += 1
+                score += hits / place
+        scores.append(score / min(len(own), 10) if own else 1.0)
+    assert row.users == len(liked) and abs(row.map - sum(scores) / len(scores)) < 1e-9
+
+
 def test_report_equals_the_lists_of_all_users_and_items(spark, sf001, scratch_dir):
     model = ratings.fitted_model(spark, sf001)
     model.save(scratch_dir + "/model")

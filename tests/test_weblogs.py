@@ -9,7 +9,7 @@ PKG = "quarry.plans.weblogs"
 EXACT = ["access_log_report", "access_log_quarantine", "salted_key_totals",
          "distinct_log_records", "first_log_lines", "ip_url_projection", "url_path_segments",
          "daily_traffic_by_code", "top_urls_by_hits", "ip_error_profile", "ip_totals_sorted",
-         "client_sessions", "anonymous_request_attribution",
+         "client_sessions", "daily_site_summary", "anonymous_request_attribution",
          "open_sessions_per_minute", "last_good_request", "traffic_subtotals", "unusual_traffic_hours"]
 
 
