@@ -16,21 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import jobs, language, mixing, simhash
-from quarry.llm.storage import stored
+from quarry.llm.storage import stored, unused_name
 from quarry.operators.joins import lookup_join
 from quarry.sources.files import read_table
 
 ROW_BITS = 33   # of a row key, for the place in the file; the rest numbers the files
 
 
-def _unused(docs: DataFrame, name: str) -> str:
-    """``name``, made longer until no column of ``docs`` has it."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str,
                       languages: Sequence[str] | None = None) -> DataFrame:
     """Keep documents in a known language, or only those in ``languages``, and
@@ -40,7 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str,
     and texts without a letter have none and go.
     """
     predict = language.predictor(language.fit(docs), spark)
-    name = _unused(docs, "found")
+    name = unused_name(docs, "found")
     found = docs.withColumn(name, predict("text")["lang_pred"]).where(F.col(name) != language.UNKNOWN)
     if languages is not None:
         found = found.where(F.col(name).isin(*languages))
@@ -58,12 +50,12 @@ def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
         source = table.metadataColumn("_metadata")
         return table.select("*", source["file_path"].alias(path), source["row_index"].alias(key))
 
-    path, key = _unused(docs, "row_file"), _unused(docs, "row_key")
+    path, key = unused_name(docs, "row_file"), unused_name(docs, "row_key")
     try:
         placed = places(docs)
     except AnalysisException:
         placed = places(stored(docs, "keyed-documents"))
-    number = _unused(docs, "file_number")
+    number = unused_name(docs, "file_number")
     files = stored(placed.select(path).distinct()
                    .withColumn(number, F.row_number().over(Window.orderBy(path))), "document-files")
     keyed = lookup_join(placed, files, [path], "inner", simhash.BROADCAST_LIMIT)

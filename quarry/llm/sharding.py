@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.storage import stored
-from quarry.operators.ranking import global_positions
+from quarry.llm.storage import stored, unused_name
+from quarry.operators.ranking import global_positions, running_total
 from quarry.session import fresh_dir
 
-BITS = 6            # 64 levels per column
-RUN_ROWS = 20_000   # rows of a shard sorted and written by one task
+BITS = 6                # 64 levels per column
+RUN_BYTES = 128 << 20   # of a shard, sorted and written by one task; one row at least
+KEY = np.dtype([("curve", np.int64), ("known", np.int8), ("id", np.int64)])
 
 
 def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
@@ -83,6 +84,15 @@ def on_curve(rows: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Co
         F.struct(*[n.alias(f"d{i}") for i, n in enumerate(numbers)]))
 
 
+def _keys(curve: pa.Array, ids: pa.Array) -> np.ndarray:
+    """Places in the order of the shards: by curve index, then id, null first."""
+    keys = np.zeros(len(curve), KEY)
+    keys["curve"] = curve.to_numpy(zero_copy_only=False)
+    keys["known"] = ids.is_valid().to_numpy(zero_copy_only=False)
+    keys["id"] = ids.fill_null(0).to_numpy(zero_copy_only=False)
+    return keys
+
+
 def write_shards(documents: DataFrame, dimensions: Sequence[str], shards: int = 24) -> DataFrame:
     """Write ``documents`` as a table partitioned by ``shard`` and return it.
 
@@ -91,53 +101,59 @@ def write_shards(documents: DataFrame, dimensions: Sequence[str], shards: int =
     a shard from 0.  All columns are kept; existing ones named ``shard``,
     ``slot`` or ``curve`` are replaced.  Rows that agree in curve index and
     ``doc_id`` stay in one shard; only such repeated rows can make counts
-    differ by more.
+    differ by more.  An empty table gives an empty one.
+
+    Each shard is cut into runs of about ``RUN_BYTES``, however its long texts
+    lie.  The driver and each task hold 29 bytes a run.
     """
     spark = documents.sparkSession
     documents = documents.drop("shard", "slot", "curve")
     placed = documents.withColumn("curve", on_curve(documents, dimensions))
-    slim = stored(placed.select("curve", "doc_id"), "curve-places")
+    size = F.lit(8 * len(documents.columns)).cast("bigint")
+    for field in documents.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    slim = stored(placed.select("curve", F.col("doc_id").cast("bigint"), size.alias("size")), "curve-places")
     count = slim.count()
-    # Cut keys: the first row of each shard and of each run within a shard; a few
-    # bytes for every RUN_ROWS rows.
     ranked = global_positions(slim, ["curve", "doc_id"], "place").withColumn(
         "shard", F.floor((F.col("place") - 1) * shards / F.lit(max(count, 1))).cast("int"))
-    first = F.floor((F.col("shard") * F.lit(count) + shards - 1) / shards)
-    runs = (ranked.groupBy("shard", F.floor((F.col("place") - 1 - first) / RUN_ROWS).alias("run"))
-            .agg(F.min(F.struct("curve", "doc_id")).alias("key")).orderBy("key").collect())
-    keys = spark.sparkContext.broadcast(
-        [(r.key.curve, r.key.doc_id is not None, r.key.doc_id or 0) for r in runs])
-
-    def find(columns: pa.Array) -> list[int]:
-        from bisect import bisect_right
-        curve, ids = [c.to_pylist() for c in columns.flatten()]
-        return [max(bisect_right(keys.value, (c, i is not None, i or 0)) - 1, 0)
-                for c, i in zip(curve, ids)]
+    cut = running_total(ranked, ["shard"], ["place"], "size", "up_to")
+    runs = (cut.groupBy("shard", F.floor(F.col("up_to") / RUN_BYTES).alias("run"))
+            .agg(F.min("place").alias("place"), F.min(F.struct("curve", "doc_id")).alias("key"))
+            .orderBy("place").select("shard", "key.*").toArrow().combine_chunks())
+    first_keys = spark.sparkContext.broadcast(
+        _keys(*[pa.concat_arrays(runs.column(name).chunks or [pa.array([], pa.int64())])
+                for name in ("curve", "doc_id")]))
+
+    def find(key: pa.Array) -> np.ndarray:
+        """The run of each row: the last one that begins at or before it."""
+        return np.maximum(np.searchsorted(first_keys.value, _keys(*key.flatten()), "right") - 1, 0)
 
     key = F.struct("curve", F.col("doc_id").cast("bigint"))
-    count_run = F.arrow_udf(lambda c: pa.array(find(c), pa.int32()), "int").asNondeterministic()
-    counted = {r.run: r["count"] for r in slim.select(count_run(key).alias("run")).groupBy("run").count().collect()}
-    before: dict[int, int] = {}
-    places = []
-    for number, r in enumerate(runs):
-        places.append((r.shard, before.get(r.shard, 0)))
-        before[r.shard] = places[-1][1] + counted.get(number, 0)
-    shared = spark.sparkContext.broadcast(np.array(places or [(0, 0)], np.int64))
-
-    def locate(columns: pa.Array) -> pa.Array:
-        run = np.array(find(columns), np.int64)
-        shard, start = shared.value[run].T
-        return pa.StructArray.from_arrays([pa.array(run), pa.array(shard), pa.array(start)],
+    run_of = F.arrow_udf(lambda key: pa.array(find(key)), "bigint").asNondeterministic()
+    counted = slim.select(run_of(key).alias("run")).groupBy("run").count().toArrow()
+    rows = np.zeros(max(runs.num_rows, 1), np.int64)
+    rows[counted.column("run").to_numpy()] = counted.column("count").to_numpy()
+    before = np.cumsum(rows) - rows
+    shard = runs.column("shard").to_numpy() if runs.num_rows else np.zeros(1, np.int32)
+    _, first, own = np.unique(shard, return_index=True, return_inverse=True)
+    places = spark.sparkContext.broadcast((shard, before - before[first][own]))
+
+    def locate(key: pa.Array) -> pa.Array:
+        run = find(key)
+        shard, start = places.value
+        return pa.StructArray.from_arrays([pa.array(run), pa.array(shard[run]), pa.array(start[run])],
                                           ["run", "shard", "start"])
 
-    run_type = "struct<run:bigint,shard:bigint,start:bigint>"
-    located = placed.withColumn("_at", F.arrow_udf(locate, run_type).asNondeterministic()(key))
+    at = unused_name(placed, "at")
+    located = placed.withColumn(
+        at, F.arrow_udf(locate, "struct<run:bigint,shard:int,start:bigint>").asNondeterministic()(key))
     # Each run is a partition of its own, so its rows are numbered as they pass.
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     path = fresh_dir(spark, "shards")
-    (located.repartitionById(max(len(runs), 1), F.col("_at.run").cast("int"))
-     .withColumn("shard", F.col("_at.shard").cast("int")).sortWithinPartitions("shard", "curve", "doc_id")
-     .withColumn("slot", row + F.col("_at.start")).drop("_at").write.partitionBy("shard").parquet(path))
+    (located.repartitionById(max(runs.num_rows, 1), F.col(at)["run"].cast("int"))
+     .withColumn("shard", F.col(at)["shard"]).sortWithinPartitions("shard", "curve", "doc_id")
+     .withColumn("slot", row + F.col(at)["start"]).drop(at).write.partitionBy("shard").parquet(path))
     schema = T.StructType([*placed.schema.fields, T.StructField("slot", T.LongType()),
                            T.StructField("shard", T.IntegerType())])
     return spark.read.schema(schema).parquet(path)

@@ -30,6 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def one_file_a_task(files: DataFrame) -> DataFrame:
     """The list of files ``files``, in order of its first column, with one
     file to a partition, or a few of them beyond ``MOST_TASKS``.  The number is

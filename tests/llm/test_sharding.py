@@ -31,7 +31,7 @@ def check(documents, shards=24):
 def test_equal_shards_of_all_documents(documents, monkeypatch):
     sizes = {len(slots) for slots in check(documents).values()}
     assert max(sizes) - min(sizes) <= 1
-    monkeypatch.setattr(sharding, "RUN_ROWS", 17)
+    monkeypatch.setattr(sharding, "RUN_BYTES", 10_000)
     again = {len(slots) for slots in check(documents).values()}
     assert again == sizes
 
@@ -42,6 +42,22 @@ def test_odd_rows(odd_documents, no_documents):
     assert check(rows.limit(0)) == {}
 
 
+def test_columns_named_like_the_operators_own(spark):
+    rows = [(i, i % 5, "made up", i, -1) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, n_chars int, text string, at bigint, shard int")
+    found = sharding.write_shards(documents, ["n_chars"], 4).collect()
+    assert all(r.at == r.doc_id for r in found) and {r.shard for r in found} == {0, 1, 2, 3}
+
+
+def test_long_texts_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RUN_BYTES", 100_000)
+    documents = spark.range(60).selectExpr(
+        "id doc_id", "id % 7 n_chars", "repeat('made up ', if(id % 2 = 0, 5000, 1)) text")
+    written = sharding.write_shards(documents, ["n_chars"], 2)
+    assert len(written.inputFiles()) >= 12
+    assert sorted((r.shard, r.slot) for r in written.collect()) == [(s, i) for s in range(2) for i in range(30)]
+
+
 def test_filters_on_every_column_skip_shards(documents):
     """Shards that a filter on one value must read, by the shards' ranges."""
     dimensions = ["source", "lang", "n_chars"]
