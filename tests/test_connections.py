@@ -169,3 +169,12 @@ def test_label_classifier_with_new_and_many_categories_and_one_label(spark, scra
     assert found.columns == [*new.columns, "predicted"]
     alone = LabelClassifier.fit(records.where("label = 'low'")).predict(new)
     assert alone.where("predicted = 'low'").count() == 4000
+
+
+def test_drift_between_several_captures(spark, sf001, tmp_path):
+    lines = conn.conn_lines(spark, sf001).withColumn("capture_file", F.concat(F.lit("c"), F.length("line") % 3))
+    lines.write.parquet(str(tmp_path / "lines"))
+    sql = load_sql("quarry.plans.connections", "connection_drift_report").replace(
+        "FROM conn_lines", f"FROM read_parquet('{tmp_path}/lines/*.parquet')")
+    found = conn.drift_between_captures(conn.valid_connections(spark.read.parquet(str(tmp_path / "lines"))))
+    assert assert_same(found, str(tmp_path), sql) == 3 * 23
