@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +49,8 @@ class AnomalyDetector:
             vocab = CategoryVocabulary.fit(kept)
             raw = vocab.one_hot(kept, "_raw")
             scaler = Standardizer.fit(raw, "_raw", 19 + vocab.width())
-            vectors = clustering.persisted(
-                raw.select(*keys, array_to_vector(scaler.apply("_raw")).alias("features")))
+            vectors = clustering.persisted_vectors(
+                raw.select(*keys, scaler.apply("_raw").alias("features")))
             vectors.count()
             kept.unpersist()
             model = clustering.fit_kmeans(vectors, "features", k, tol, max_iter, seed)
