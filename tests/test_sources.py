@@ -49,3 +49,10 @@ def test_split_keeps_trailing_empty_pieces(spark):
 def test_partitioned_jdbc_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         scan_jdbc(spark, "jdbc:none://nowhere", "t", partition_column="id")
+
+
+def test_partitions_of_a_scan_do_not_grow_with_the_table(spark):
+    from quarry.sources.files import spread
+    found = spread(spark.range(0, 4000, 1, 8), task_rows=100)
+    sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 40 and sum(sizes) == 4000 and max(sizes) <= 200
