@@ -104,9 +104,11 @@ CONN_CATEGORICAL_FIELDS = ["protocol", "service", "state"]
 CONN_FIELD_COUNT = 23
 # Feature order of the 19 numbers: duration, then the 18 above.
 CONN_VECTOR_FIELDS = ["duration", *CONN_NUMERIC_FIELDS]
-_NUM = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 # number, three non-empty categories, 18 numbers, non-empty label, trailing commas.
-CONN_LINE_RE = rf"^{_NUM},[^,]+,[^,]+,[^,]+,(?:{_NUM},){{18}}[^,]+,*\z"
+# No part can end in two places, so possessive quantifiers match the same lines
+# without keeping places to return to.
+_FIELD = r"[+-]?+[0-9]++(?:\.[0-9]++)?+,"
+CONN_LINE_RE = rf"^{_FIELD}[^,]++,[^,]++,[^,]++,(?:{_FIELD}){{18}}+[^,]++,*+\z"
 
 
 def connection_is_valid(line: Column | str = "line") -> Column:

@@ -64,7 +64,8 @@ def split_drop_trailing(c: Column | str, delimiter: str) -> Column:
     Text made only of delimiters, or empty text, gives an empty array.
     """
     esc = re.escape(delimiter)
-    stripped = F.regexp_replace(col_of(c), f"(?:{esc})+\\z", "")
+    stripped = (F.rtrim(col_of(c), F.lit(delimiter)) if len(delimiter) == 1
+                else F.regexp_replace(col_of(c), f"(?:{esc})+\\z", ""))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, esc, -1))
 

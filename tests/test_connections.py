@@ -178,3 +178,12 @@ def test_drift_between_several_captures(spark, sf001, tmp_path):
         "FROM conn_lines", f"FROM read_parquet('{tmp_path}/lines/*.parquet')")
     found = conn.drift_between_captures(conn.valid_connections(spark.read.parquet(str(tmp_path / "lines"))))
     assert assert_same(found, str(tmp_path), sql) == 3 * 23
+
+
+def test_lines_are_split_without_a_search_for_trailing_commas(spark):
+    """Made-up lines; a regular expression would try every comma."""
+    from quarry.functions.text import split_drop_trailing
+    lines = spark.createDataFrame([("a,,b,,",), (",,",), ("",), (None,), ("c",)], "line string")
+    found = lines.select(split_drop_trailing("line", ",").alias("f"))
+    assert [r.f for r in found.collect()] == [["a", "", "b"], [], [], None, ["c"]]
+    assert "regexp_replace" not in found._jdf.queryExecution().toString()
