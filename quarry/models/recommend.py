@@ -20,6 +20,8 @@ from quarry.operators.relational import latest_per_key
 
 ALS_RANK, ALS_ITERATIONS, ALS_REGULARIZATION = 50, 10, 0.01
 INT32_MAX = 2**31 - 1
+# Items whose cosines with a block are held at a time.
+STRIP_ROWS = 512
 INDEX_SCHEMA = "id bigint, idx int"
 
 
@@ -166,22 +168,29 @@ def _block_top_k(k: int):
         rv = np.stack(right["features"].to_numpy()).astype(np.float64)
         lv /= np.linalg.norm(lv, axis=1, keepdims=True)
         rv /= np.linalg.norm(rv, axis=1, keepdims=True)
-        sims = lv @ rv.T
         lid = left["item_id"].to_numpy()
         rid = right["item_id"].to_numpy()
-        sims[lid[:, None] == rid[None, :]] = -np.inf
-        take = min(k, len(rid))
-        # Order each row by cosine descending, then id ascending.
-        order = np.lexsort((np.broadcast_to(rid, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(np.arange(len(lid)), take)
-        cols = order.ravel()
-        vals = sims[rows, cols]
-        keep = np.isfinite(vals)
-        return pd.DataFrame({"item_id": lid[rows][keep], "similar_id": rid[cols][keep],
-                             "cosine": np.clip(vals[keep], -1.0, 1.0)})
+        found = [_strip_top_k(lid[i:i + STRIP_ROWS], lv[i:i + STRIP_ROWS], rid, rv, k)
+                 for i in range(0, len(lid), STRIP_ROWS)]
+        return pd.concat(found, ignore_index=True)
     return run
 
 
+def _strip_top_k(lid: np.ndarray, lv: np.ndarray, rid: np.ndarray, rv: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best of ``rid`` for each of ``lid``: by cosine descending, then
+    id ascending.  Only those as good as the k-th best are sorted."""
+    sims = lv @ rv.T
+    sims[lid[:, None] == rid[None, :]] = -np.inf
+    least = np.partition(sims, -min(k, len(rid)), axis=1)[:, -min(k, len(rid)), None]
+    rows, cols = np.nonzero((sims >= least) & np.isfinite(sims))
+    vals = sims[rows, cols]
+    order = np.lexsort((rid[cols], -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return pd.DataFrame({"item_id": lid[rows[keep]], "similar_id": rid[cols[keep]],
+                         "cosine": np.clip(vals[keep], -1.0, 1.0)})
+
+
 def similar_by_cosine(factors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
     """For every item, the ``k`` other items of highest cosine similarity.
 
