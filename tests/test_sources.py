@@ -56,3 +56,19 @@ def test_partitions_of_a_scan_do_not_grow_with_the_table(spark):
     found = spread(spark.range(0, 4000, 1, 8), task_rows=100)
     sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert len(sizes) == 40 and sum(sizes) == 4000 and max(sizes) <= 200
+
+
+def test_a_file_cut_into_partitions_of_which_one_has_all_rows_is_spread(spark, scratch_dir):
+    from quarry.sources.files import spread
+    spark.range(0, 4000, 1, 1).write.parquet(scratch_dir + "/rows")
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "200")
+    try:
+        scan = spark.read.parquet(scratch_dir + "/rows")
+        assert scan.rdd.getNumPartitions() > 40
+        found = spread(scan, task_rows=100)
+        sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set(size, usual)
+    assert len(sizes) == 40 and sum(sizes) == 4000 and max(sizes) <= 200
