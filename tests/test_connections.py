@@ -187,3 +187,17 @@ def test_lines_are_split_without_a_search_for_trailing_commas(spark):
     found = lines.select(split_drop_trailing("line", ",").alias("f"))
     assert [r.f for r in found.collect()] == [["a", "", "b"], [], [], None, ["c"]]
     assert "regexp_replace" not in found._jdf.queryExecution().toString()
+
+
+def test_lines_of_one_large_file_reach_all_tasks(spark, scratch_dir):
+    """Such a file is cut into many partitions of which one gets all rows."""
+    made_up = "'f' AS capture_file", "id AS line_no", "string(id) AS line"
+    spark.range(0, 4000, 1, 1).selectExpr(*made_up).write.parquet(scratch_dir + "/conn_lines.parquet")
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "500")
+    try:
+        held = conn.conn_lines(spark, scratch_dir).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, usual)
+    assert len(held) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in held) == 4000
