@@ -77,3 +77,17 @@ def test_sessions_open_over_days_without_other_marks(spark):
     assert found["2026-01-02 10:00:00"] == 2 and found["2026-01-03 12:00:00"] == 1
     assert found["2026-01-09 00:00:00"] == 1 and found["2026-01-01 23:58:00"] == 1
     assert jobs.concurrent_sessions(sessions.limit(0)).count() == 0
+
+
+def test_lines_of_one_large_log_reach_all_tasks(spark, scratch_dir):
+    """Such a file is cut into many partitions of which one gets all rows."""
+    made_up = "'f' AS log_file", "id AS line_no", "string(id) AS line"
+    spark.range(0, 4000, 1, 1).selectExpr(*made_up).write.parquet(scratch_dir + "/access_lines.parquet")
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "500")
+    try:
+        held = jobs.access_lines(spark, scratch_dir).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, usual)
+    assert len(held) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in held) == 4000
