@@ -13,8 +13,15 @@ Each format has three parts:
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import (
     col_of, int32_or_null, int64_or_null, is_blank, is_decimal_text, split_drop_trailing,
@@ -109,6 +116,8 @@ CONN_VECTOR_FIELDS = ["duration", *CONN_NUMERIC_FIELDS]
 # without keeping places to return to.
 _FIELD = r"[+-]?+[0-9]++(?:\.[0-9]++)?+,"
 CONN_LINE_RE = rf"^{_FIELD}[^,]++,[^,]++,[^,]++,(?:{_FIELD}){{18}}+[^,]++,*+\z"
+# The same for Arrow, which never returns to earlier places.
+_CONN_BYTES_RE = re.sub(r"(?<=[*+?}])\+", "", CONN_LINE_RE)
 
 
 def connection_is_valid(line: Column | str = "line") -> Column:
@@ -156,10 +165,42 @@ def parse_connection_lines(lines: DataFrame, line_col: str = "line") -> DataFram
 
 
 def connection_records(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
-    """Typed records of the valid lines, with the ``keep`` columns first."""
-    staged = lines.where(connection_is_valid(line_col)).select(
-        *keep, split_drop_trailing(line_col, ",").alias("_f"))
-    return staged.select(*keep, *connection_fields())
+    """Typed records of the valid lines, with the ``keep`` columns first.
+
+    Tasks check and parse batches of lines.  Unlike a filter, this stays behind
+    a shuffle that spreads the lines, so the few tasks that scan a large file
+    don't check them all.
+    """
+    numbers = [0, *range(4, 22)]
+    fields = ["duration", *CONN_CATEGORICAL_FIELDS, *CONN_NUMERIC_FIELDS, "label"]
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # As bytes, since a field may hold any characters.
+            batch = batch.filter(pc.match_substring_regex(batch.column(len(keep)).cast(pa.binary()), _CONN_BYTES_RE))
+            rows = len(batch)
+            if not rows:
+                continue
+            pieces = pc.split_pattern(batch.column(len(keep)), ",")
+            first = pieces.offsets.to_numpy()[:-1]
+            typed = {i: pieces.values.take(pa.array(first + i)) for i in (1, 2, 3, 22)}
+            parsed = _doubles(pieces.values.take(pa.array(np.concatenate([first + i for i in numbers]))))
+            typed |= {i: parsed.slice(place * rows, rows) for place, i in enumerate(numbers)}
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(keep)], *(typed[i] for i in range(CONN_FIELD_COUNT))], [*keep, *fields])
+
+    texts = {*CONN_CATEGORICAL_FIELDS, "label"}
+    schema = T.StructType([lines.schema[c] for c in keep] + [
+        T.StructField(c, T.StringType() if c in texts else T.DoubleType()) for c in fields])
+    return lines.select(*keep, F.col(line_col).alias("_line")).mapInArrow(parse, schema)
+
+
+def _doubles(texts: pa.Array) -> pa.Array:
+    """Decimal numbers as doubles.  Arrow refuses a plus sign and numbers out of range."""
+    try:
+        return texts.cast(pa.float64())
+    except pa.ArrowInvalid:
+        return pa.array([float(t) for t in texts.to_pylist()], pa.float64())
 
 
 def numeric_vector(prefix: str = "") -> Column:

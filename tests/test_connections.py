@@ -201,3 +201,19 @@ def test_lines_of_one_large_file_reach_all_tasks(spark, scratch_dir):
     finally:
         spark.conf.set(size, usual)
     assert len(held) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in held) == 4000
+
+
+def test_records_are_parsed_behind_the_shuffle_that_spreads_lines(spark):
+    """Made-up lines with signs, numbers out of range and line feeds."""
+    from quarry.functions.records import parse_connection_lines
+    good = "0,tcp,http,SF," + "1," * 18 + "normal"
+    made_up = [good, good + ",,", "+5.25" + good[1:], "9" * 400 + good[1:], good.replace("tcp", "t\ncp é"),
+               "-0.10" + good[1:], "1e5" + good[1:], good + "\n", good + ",x", good.replace("http", ""), "", None]
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(made_up)],
+                                  "capture_file string, line_no bigint, line string")
+    records = conn.valid_connections(lines.repartition(3, "line_no"))
+    expected = parse_connection_lines(lines).where("reason is null").drop("reason")
+    assert sorted(records.collect()) == sorted(expected.select(records.columns).collect())
+    assert records.count() == 7
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "Filter" not in plan
