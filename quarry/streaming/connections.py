@@ -9,6 +9,7 @@ from quarry.models.anomaly import AnomalyDetector
 from quarry.plans.connections.jobs import (
     ANOMALY_K, ANOMALY_TOL, ANOMALY_TOP, conn_lines, valid_connections)
 from quarry.session import fresh_dir
+from quarry.sources.files import spread
 from quarry.streaming.batches import (
     batch_writer, read_batches, replay_table, run)
 
@@ -19,12 +20,12 @@ FLAGGED_SCHEMA = "capture_file string, line_no bigint, line string, distance dou
 def start_anomaly_scoring(lines: DataFrame, detector_path: str, table_path: str,
                           checkpoint: str, once: bool = True):
     """Append the valid records of every micro-batch whose distance exceeds
-    the saved detector's threshold."""
+    the saved detector's threshold.  All tasks share the lines of a large file."""
     spark = lines.sparkSession
     detector = AnomalyDetector.load(spark, detector_path)
 
     def flagged(batch: DataFrame) -> DataFrame:
-        return (detector.anomalies(valid_connections(batch))
+        return (detector.anomalies(valid_connections(spread(batch)))
                 .select("capture_file", "line_no", "line", "distance"))
 
     return run(lines.writeStream.foreachBatch(batch_writer(table_path, flagged)), checkpoint, once)

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quarry.models.anomaly import AnomalyDetector
 from quarry.plans import load_sql
+from quarry.plans.connections import jobs as conn
+from quarry.streaming import connections as sconn
 from quarry.streaming import weblogs as sweb
-from quarry.streaming.batches import read_stream
+from quarry.streaming.batches import read_stream, replay_table
 from tests.oracle import assert_same
 
 LINES = "log_file string, line_no bigint, line string"
@@ -128,3 +131,20 @@ def test_late_line_joins_two_sessions(spark, scratch_dir):
     found = sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.hits, r.total_bytes)
                    for r in sweb.read_client_sessions(spark, table, ckpt).collect())
     assert found == [("10:00:00", "11:10:00", 4, 20), ("11:40:01", "11:40:01", 1, 5)]
+
+
+def test_anomaly_stream_scores_one_file_in_all_tasks(spark, scratch_dir):
+    """Made-up lines in one file.  Each record is beyond a threshold below 0, so
+    every task that scores some writes a file."""
+    zeros = "0," * 16
+    (spark.range(0, 400, 1, 1).selectExpr(
+        "'f' AS capture_file", "id AS line_no", f"concat('0,tcp,http,SF,', id % 7, ',', id, ',{zeros}normal') AS line")
+     .write.parquet(scratch_dir + "/conn_lines.parquet"))
+    detector = AnomalyDetector.fit(conn.valid_connections(conn.conn_lines(spark, scratch_dir)), k=3)
+    detector.threshold = -1.0
+    detector.save(spark, scratch_dir + "/detector")
+    sconn.start_anomaly_scoring(replay_table(spark, scratch_dir, "conn_lines", sconn.LINE_SCHEMA),
+                                scratch_dir + "/detector", scratch_dir + "/flagged", scratch_dir + "/checkpoint")
+    flagged = sconn.read_flagged(spark, scratch_dir + "/flagged")
+    assert flagged.count() == 400
+    assert len(flagged.inputFiles()) == spark.sparkContext.defaultParallelism
